@@ -29,7 +29,7 @@ def test_quotas_largest_remainder():
     # 1,640 cleaned rows give the published 328-row hold-out of 259, 43 and 26
     assert sampling.holdout_quotas({1: 1296, 2: 214, 3: 130}, 0.2) == {1: 259, 2: 43, 3: 26}
     q = sampling.holdout_quotas({1: 7, 2: 7, 3: 1}, 0.2)
-    assert sum(q.values()) == 3 and q == {1: 1, 2: 1, 3: 1}
+    assert q == {1: 2, 2: 1, 3: 0}
 
 
 def test_split_ignores_partitioning(spark, small_dir):
