@@ -8,35 +8,37 @@ from pyspark.sql import functions as F
 from tocoflow.operators import ranking
 
 
-def _both(a: str, b: str):
-    return F.col(a).isNotNull() & F.col(b).isNotNull()
-
-
 def pearson_matrix(df: DataFrame, features: list[str]) -> DataFrame:
     """(feature_a, feature_b, r) for every ordered pair, diagonal included.
 
-    One aggregate pass computes each unordered pair's correlation; Spark's corr
-    skips rows where either side is NULL, which is the pairwise-complete rule.
-    NULL when either side is constant on the complete rows or fewer than 2 remain.
+    Each row emits one (pair, xa, xb) record per unordered pair where both values
+    are present (the pairwise-complete rule), and one grouped aggregate over the
+    pair keys computes r. The pair keys are few, so the partial aggregate
+    collapses the records inside each task and only one small row per pair and
+    task is shuffled. NULL when either side is constant on the complete rows or
+    fewer than 2 remain.
     """
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i:]]
-    for i, (a, b) in enumerate(pairs):
-        both = _both(a, b)
-        aggs += [F.corr(a, b).alias(f"r{i}"),
-                 F.count_if(both).alias(f"n{i}"),
-                 F.var_pop(F.when(both, F.col(a))).alias(f"va{i}"),
-                 F.var_pop(F.when(both, F.col(b))).alias(f"vb{i}")]
-    wide = df.select(*[F.col(f).cast("double").alias(f) for f in features]).agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        valid = (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0)
-        r = F.lit(1.0) if a == b else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"r{i}")))
-        val = F.when(valid, r)
-        rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), val.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), val.alias("r")))
-    return wide.select(F.explode(F.array(*rows)).alias("t")).select("t.*")
+    recs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                              F.col(a).cast("double").alias("xa"), F.col(b).cast("double").alias("xb"))
+                     for a, b in pairs])
+    long = (df.select(F.explode(recs).alias("t")).select("t.*")
+            .where(F.col("xa").isNotNull() & F.col("xb").isNotNull()))
+    g = long.groupBy("a", "b").agg(F.corr("xa", "xb").alias("r"), F.count(F.lit(1)).alias("n"),
+                                   F.var_pop("xa").alias("va"), F.var_pop("xb").alias("vb"))
+    valid = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("r"))))
+    one = g.select("a", "b", F.when(valid, r).alias("r"))
+    both = one.unionByName(one.where(F.col("a") != F.col("b"))
+                           .select(F.col("b").alias("a"), F.col("a").alias("b"), "r"))
+    # pairs without any complete row still appear, with a NULL r
+    names = F.array(*[F.lit(f) for f in features])
+    grid = (df.sparkSession.range(1).select(F.explode(names).alias("feature_a"))
+            .select("feature_a", F.explode(names).alias("feature_b")))
+    return (grid.join(both.withColumnRenamed("a", "feature_a").withColumnRenamed("b", "feature_b"),
+                      ["feature_a", "feature_b"], "left")
+            .select("feature_a", "feature_b", "r"))
 
 
 def _rank_pairs(pairs: DataFrame, buckets: int) -> DataFrame:
