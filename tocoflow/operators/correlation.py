@@ -8,6 +8,28 @@ from pyspark.sql import functions as F
 from tocoflow.operators import ranking
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over all cores when the scan gives fewer partitions than cores.
+
+    The pair records multiply every row by the number of pairs, so a small input
+    read as one split would leave the work to one task. Inputs read as many
+    splits, as any large table is, pass through unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _both_orders(pairs: DataFrame, value: str) -> DataFrame:
+    """(a, b, value) per unordered pair -> both orders, from one pass over the pair results.
+
+    A union of the frame with its mirror would plan the pair computation twice.
+    """
+    fwd = F.struct(F.col("a").alias("a"), F.col("b").alias("b"), F.col(value).alias(value))
+    rev = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col(value).alias(value))
+    orders = F.when(F.col("a") == F.col("b"), F.array(fwd)).otherwise(F.array(fwd, rev))
+    return pairs.select(F.explode(orders).alias("t")).select("t.*")
+
+
 def pearson_matrix(df: DataFrame, features: list[str]) -> DataFrame:
     """(feature_a, feature_b, r) for every ordered pair, diagonal included.
 
@@ -22,16 +44,15 @@ def pearson_matrix(df: DataFrame, features: list[str]) -> DataFrame:
     recs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
                               F.col(a).cast("double").alias("xa"), F.col(b).cast("double").alias("xb"))
                      for a, b in pairs])
-    long = (df.select(F.explode(recs).alias("t")).select("t.*")
+    cols = sorted(set(features))
+    long = (_spread(df.select(*cols)).select(F.explode(recs).alias("t")).select("t.*")
             .where(F.col("xa").isNotNull() & F.col("xb").isNotNull()))
     g = long.groupBy("a", "b").agg(F.corr("xa", "xb").alias("r"), F.count(F.lit(1)).alias("n"),
                                    F.var_pop("xa").alias("va"), F.var_pop("xb").alias("vb"))
     valid = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
     r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("r"))))
-    one = g.select("a", "b", F.when(valid, r).alias("r"))
-    both = one.unionByName(one.where(F.col("a") != F.col("b"))
-                           .select(F.col("b").alias("a"), F.col("a").alias("b"), "r"))
+    both = _both_orders(g.select("a", "b", F.when(valid, r).alias("r")), "r")
     # pairs without any complete row still appear, with a NULL r
     names = F.array(*[F.lit(f) for f in features])
     grid = (df.sparkSession.range(1).select(F.explode(names).alias("feature_a"))
@@ -81,7 +102,8 @@ def spearman_pairs(df: DataFrame, pairs: list[tuple[str, str]], buckets: int = r
     recs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
                               F.col(a).cast("double").alias("xa"), F.col(b).cast("double").alias("xb"))
                      for a, b in pairs])
-    exploded = (df.select(F.explode(recs).alias("t")).select("t.*")
+    cols = sorted({c for pair in pairs for c in pair})
+    exploded = (_spread(df.select(*cols)).select(F.explode(recs).alias("t")).select("t.*")
                 .where(F.col("xa").isNotNull() & F.col("xb").isNotNull()))
     distinct = exploded.groupBy("a", "b", "xa", "xb").agg(F.count(F.lit(1)).alias("w"))
     return _rank_correlation(_rank_pairs(distinct, buckets))
@@ -90,9 +112,7 @@ def spearman_pairs(df: DataFrame, pairs: list[tuple[str, str]], buckets: int = r
 def spearman_matrix(df: DataFrame, features: list[str], buckets: int = ranking.DEFAULT_BUCKETS) -> DataFrame:
     """(feature_a, feature_b, rho) for every ordered pair, diagonal included."""
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i:]]
-    rho = spearman_pairs(df, pairs, buckets)
-    sym = rho.select(F.col("b").alias("a"), F.col("a").alias("b"), "rho").where(F.col("a") != F.col("b"))
-    full = rho.unionByName(sym)
+    full = _both_orders(spearman_pairs(df, pairs, buckets), "rho")
     # pairs without any complete row still appear, with a NULL rho
     names = F.array(*[F.lit(f) for f in features])
     grid = (df.sparkSession.range(1).select(F.explode(names).alias("feature_a"))
