@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,7 +138,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def _mean_scores(docs: DataFrame, table, columns: list[str], types: str) -> DataFrame:
+def _mean_scores(docs: DataFrame, table: Broadcast[LinkTable], columns: list[str], types: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
@@ -159,8 +160,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
 
     ``labels`` has (doc_id, toxic). A document's score compares its likelihood under
     a toxic and an ordinary language model, per word; a logistic curve turns that
-    into a probability. The models are counted on three quarters of the labelled
-    documents that are not held out, the curve is fitted on the rest of them.
+    into a probability. The curve is fitted on a quarter of the labelled documents,
+    scored by models that have not seen them; then the models are fitted on all.
     Rows without a label are not learned from. A null or empty text scores as one
     that says nothing either way. Without labels of both kinds every score is 0.5.
     """
@@ -173,11 +174,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     picked = F.broadcast(known.where(draw < int(share * 1_000_000)))
     sample = materialize(docs.join(picked, F.col("doc_id") == F.col("_id")).select("_id", "text", "toxic"), "labelled")
     calibrate = F.pmod(F.xxhash64("_id", F.lit("curve")), F.lit(4)) == 0
-    counts = sample.where(~calibrate).select("text", "toxic").mapInArrow(
-        _count_links, "parent long, link long, toxic long, ordinary long")
-    scores = link_scores(counts).toPandas()
-    table = spark.sparkContext.broadcast(LinkTable(*(scores[c].to_numpy() for c in ("parent", "link", "score"))))
-    curve = _mean_scores(sample.where(calibrate), table, ["toxic"], "toxic boolean").toPandas()
+
+    def fit(rows: DataFrame) -> Broadcast[LinkTable]:
+        scores = link_scores(rows.select("text", "toxic").mapInArrow(
+            _count_links, "parent long, link long, toxic long, ordinary long")).toPandas()
+        return spark.sparkContext.broadcast(LinkTable(*(scores[c].to_numpy() for c in ("parent", "link", "score"))))
+
+    curve = _mean_scores(sample.where(calibrate), fit(sample.where(~calibrate)), ["toxic"], "toxic boolean").toPandas()
+    table = fit(sample)
     slope, level = fit_logistic(curve["mean_score"].to_numpy(), curve["toxic"].to_numpy().astype(float)) \
         if curve["toxic"].nunique() == 2 else (0.0, 0.0)
     scored = _mean_scores(docs.select(F.col("doc_id").cast("long"), "text"), table, ["doc_id"], "doc_id long")
