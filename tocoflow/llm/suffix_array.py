@@ -84,7 +84,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     n = len(text)
     if n < 2:
         return np.arange(n)
-    text = text.astype(np.int64)
+    # NumPy sorts 16-bit numbers in linear time
+    text = text.astype(np.uint16)
     small = _smaller_than_next(text)
     heads = np.concatenate(([0], np.cumsum(np.bincount(text))))
     starts = np.flatnonzero(small[1:] & ~small[:-1]) + 1
@@ -115,17 +116,23 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """By position: how far each suffix agrees with the one before it in ``order``, up to ``most``."""
+    """By position: how far each suffix agrees with the one before it in ``order``, up to ``most``.
+
+    Shorter agreement is rounded down to a multiple of 8, as eight characters are compared at once.
+    """
     n = len(text)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
     common = np.zeros(n, np.int64)
-    open_ = np.flatnonzero(before >= 0)
-    for k in range(most):
-        a, b = open_ + k, before[open_] + k
-        inside = (a < n) & (b < n)
-        open_ = open_[inside & (text[np.minimum(a, n - 1)] == text[np.minimum(b, n - 1)])]
-        if not len(open_):
-            break
-        common[open_] = k + 1
+    wide = np.zeros(n + 8, np.uint64)
+    wide[:n] = text
+    packed = sum((wide[k:n + k] + np.uint64(1)) * np.uint64((2 * k + 3) ** 15 % (1 << 63)) for k in range(8))
+    for step, values in ((8, packed), (1, wide)):
+        open_ = np.flatnonzero((before >= 0) & ((step == 8) | (common > most - 8)))
+        while len(open_):
+            a, b = open_ + common[open_], before[open_] + common[open_]
+            inside = (np.maximum(a, b) + step <= n) & (common[open_] + step <= most)
+            open_, a, b = open_[inside], a[inside], b[inside]
+            open_ = open_[values[a] == values[b]]
+            common[open_] += step
     return common
