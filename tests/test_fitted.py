@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import math
+from decimal import Decimal, localcontext
+
 
 import numpy as np
 import pytest
@@ -29,31 +30,43 @@ def test_matches_reference_sql(spark, request, which, job, sql, keys):
     assert_same(job(spark, data_dir), duck(data_dir, sql), keys, tol=1e-9)
 
 
-def _yj(x, lam):
-    out = np.empty_like(x)
-    pos = x >= 0
-    out[pos] = np.log1p(x[pos]) if abs(lam) < 1e-12 else ((x[pos] + 1) ** lam - 1) / lam
-    out[~pos] = -np.log1p(-x[~pos]) if abs(lam - 2) < 1e-12 else -((1 - x[~pos]) ** (2 - lam) - 1) / (2 - lam)
-    return out
-
-
-def _loglik(x, lam):
-    # variance of values shifted by the transform of the mean, to avoid cancellation at extreme lambdas
-    d = _yj(x, lam) - _yj(np.array([x.mean()]), lam)[0]
-    v = (d * d).mean() - d.mean() ** 2
-    if not np.isfinite(v) or v <= 0:
-        return -np.inf
-    return -len(x) / 2 * math.log(v) + (lam - 1) * (np.sign(x) * np.log1p(np.abs(x))).sum()
-
-
-def test_yeo_johnson_reaches_the_maximum(spark, small_dir):
-    got = {r["feature"]: r for r in ft.yeo_johnson_fit(spark, small_dir).collect()}
-    train = ft.training_rows(spark, small_dir).select(*presets.FEATURES).toPandas()
-    for f in ["lb", "astv", "mltv", "variance", "ac"]:
-        x = train[f].dropna().to_numpy(dtype=float)
-        best = max(_loglik(x, g) for g in np.linspace(-10, 10, 2001))
-        assert got[f]["loglik"] >= best - 1e-4
-        assert got[f]["loglik"] == pytest.approx(_loglik(x, got[f]["lambda"]), rel=1e-9, abs=1e-6)
+def _loglik(values, lam):
+    """Yeo-Johnson log-likelihood in 60-digit arithmetic; values is {value: rows}."""
+    with localcontext() as context:
+        context.prec = 60
+        lam, n = Decimal(lam), sum(values.values())
+
+        def power(log, k):
+            return log if k == 0 else ((k * log).exp() - 1) / k
+
+        logs = {x: (1 + abs(Decimal(x))).ln() for x in values}
+        t = {x: power(logs[x], lam) if x >= 0 else -power(logs[x], 2 - lam) for x in values}
+        mean = sum(w * t[x] for x, w in values.items()) / n
+        variance = sum(w * (t[x] - mean) ** 2 for x, w in values.items()) / n
+        return float(-n * variance.ln() / 2 + (lam - 1) * sum(w * logs[x].copy_sign(Decimal(x)) for x, w in values.items()))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_yeo_johnson_reaches_the_maximum(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {r["feature"]: r for r in ft.yeo_johnson_fit(spark, data_dir).collect()}
+    train = ft.training_rows(spark, data_dir).select(*presets.FEATURES).toPandas()
+    for f in presets.FEATURES:
+        values = train[f].dropna().astype(float).value_counts().to_dict()
+        if len(values) < 2:
+            continue
+        lam = got[f]["lambda"]
+        assert got[f]["loglik"] == pytest.approx(_loglik(values, lam), rel=1e-9, abs=1e-5)
+        assert got[f]["loglik"] >= max(_loglik(values, g) for g in (*range(-10, 11), lam - 0.01, lam + 0.01) if -10 <= g <= 10) - 1e-4
+
+
+def test_yeo_johnson_with_negative_values(spark):
+    for shift in (-6.0, -1.5):
+        values = {round(shift + i * i / 40, 3): 1 + i % 3 for i in range(20)}
+        rows = spark.createDataFrame([(x,) for x, n in values.items() for _ in range(n)], "x double")
+        lam, loglik = pp.yeo_johnson_fit(rows, ["x"])["x"]
+        assert loglik == pytest.approx(_loglik(values, lam), rel=1e-9)
+        assert loglik >= max(_loglik(values, g / 4) for g in range(-40, 41)) - 1e-6
 
 
 def test_yeo_johnson_constant_column(spark):

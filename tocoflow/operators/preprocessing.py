@@ -143,14 +143,29 @@ def yeo_johnson(x: Column, lam) -> Column:
     return F.when(x.isNull(), F.lit(None).cast("double")).when(x >= 0, pos).otherwise(neg)
 
 
+def _shifted(x: Column, mean: Column, lam: Column) -> Column:
+    """yeo_johnson(x) - yeo_johnson(mean) over exp(lam * log1p(mean)), without subtracting nearly equal numbers.
+
+    At extreme lambdas all transformed values agree to their last digits, and only this
+    form keeps their differences. A negative mean mirrors the transform: -x with 2 - lam.
+    """
+    def ratio(k: Column, u: Column) -> Column:
+        return F.when(F.abs(k) < 1e-12, u).otherwise(F.expm1(k * u) / k)
+
+    x, lam = F.when(mean < 0, -x).otherwise(x), F.when(mean < 0, 2 - lam).otherwise(lam)
+    size, centre = F.log1p(F.abs(x)), F.log1p(F.abs(mean))
+    return F.when(x >= 0, ratio(lam, size - centre)).otherwise(
+        -ratio(2 - lam, size) * F.exp(-lam * centre) - ratio(-lam, centre))
+
+
 def yeo_johnson_fit(dataset: DataFrame, cols: list[str], lo: float = -10.0, hi: float = 10.0, grid: int = 81,
                     zoom: int = 11, tol: float = 1e-7) -> dict[str, tuple[float, float | None]]:
     """Maximum-likelihood lambda per column: a grid over [lo, hi], then zoom passes around the best.
 
     The data is first reduced to weighted distinct (column, value) pairs. Each
     pass explodes every column's candidate lambdas over those pairs and sums
-    weighted transformed values in one groupBy(column, lambda); values are
-    shifted by the transform of the column mean so the variance does not cancel.
+    weighted transformed values in one groupBy(column, lambda); values are taken
+    relative to the transform of the column mean so the variance does not cancel.
     A constant column gets lambda 1. Returns {col: (lambda, loglik)}.
     """
     long = (dataset.select(*[F.col(c).cast("double").alias(c) for c in cols])
@@ -170,8 +185,7 @@ def yeo_johnson_fit(dataset: DataFrame, cols: list[str], lo: float = -10.0, hi:
         cand_map = F.create_map(*[x for c in live for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in cands[c]]))])
         t = (distinct.where(F.col("feature").isin(*live))
              .withColumn("lam", F.explode(F.element_at(cand_map, F.col("feature"))))
-             .withColumn("d", yeo_johnson(F.col("x"), F.col("lam"))
-                         - yeo_johnson(F.element_at(mean_map, F.col("feature")), F.col("lam"))))
+             .withColumn("d", _shifted(F.col("x"), F.element_at(mean_map, F.col("feature")), F.col("lam"))))
         rows = t.groupBy("feature", "lam").agg(
             F.sum("w").alias("n"), F.sum(F.col("w") * F.col("d")).alias("s1"),
             F.sum(F.col("w") * F.col("d") * F.col("d")).alias("s2")).collect()
@@ -181,7 +195,9 @@ def yeo_johnson_fit(dataset: DataFrame, cols: list[str], lo: float = -10.0, hi:
             v = r["s2"] / n - m * m
             if not (v > 0) or math.isinf(v) or math.isnan(v):
                 continue
-            ll = -n / 2.0 * math.log(v) + (lam - 1.0) * base[c]["s"]
+            mean = base[c]["mean"]
+            scale = (lam if mean >= 0 else 2 - lam) * math.log1p(abs(mean))
+            ll = -n / 2.0 * (math.log(v) + 2 * scale) + (lam - 1.0) * base[c]["s"]
             if c not in best or ll > best[c][1]:
                 best[c] = (lam, ll)
         if step < tol:
