@@ -2,21 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocoflow.operators import ranking
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over all cores when the scan gives fewer partitions than cores.
+def _pair_moments(columns: list[str], centres: list[float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums over the pairwise-complete rows of each task, one row per unordered pair of columns.
 
-    The pair records multiply every row by the number of pairs, so a small input
-    read as one split would leave the work to one task. Inputs read as many
-    splits, as any large table is, pass through unchanged, with no shuffle.
+    A product of the value matrix and the mask of present values gives all pairs at
+    once. Values are taken relative to the column means, so the sums do not cancel.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k = len(columns)
+        n, sums, squares, products = (np.zeros((k, k)) for _ in range(4))
+        for batch in batches:
+            values = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(k)], axis=1) - centres
+            present = ~np.isnan(values)
+            values, mask = np.where(present, values, 0.0), present.astype(float)
+            n += mask.T @ mask
+            sums += values.T @ mask
+            squares += (values * values).T @ mask
+            products += values.T @ values
+        a, b = np.triu_indices(k)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([columns[i] for i in a]), pa.array([columns[i] for i in b]),
+             *(pa.array(x) for x in (n[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]))],
+            ["a", "b", "n", "sa", "sb", "saa", "sbb", "sab"])
+
+    return run
 
 
 def _both_orders(pairs: DataFrame, value: str) -> DataFrame:
@@ -33,25 +52,22 @@ def _both_orders(pairs: DataFrame, value: str) -> DataFrame:
 def pearson_matrix(df: DataFrame, features: list[str]) -> DataFrame:
     """(feature_a, feature_b, r) for every ordered pair, diagonal included.
 
-    Each row emits one (pair, xa, xb) record per unordered pair where both values
-    are present (the pairwise-complete rule), and one grouped aggregate over the
-    pair keys computes r. The pair keys are few, so the partial aggregate
-    collapses the records inside each task and only one small row per pair and
-    task is shuffled. NULL when either side is constant on the complete rows or
-    fewer than 2 remain.
+    Each task reduces its rows to one small row of sums per pair, so only those are
+    shuffled, however large the table. NULL when either side is constant on the
+    complete rows or fewer than 2 remain.
     """
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i:]]
-    recs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                              F.col(a).cast("double").alias("xa"), F.col(b).cast("double").alias("xb"))
-                     for a, b in pairs])
-    cols = sorted(set(features))
-    long = (_spread(df.select(*cols)).select(F.explode(recs).alias("t")).select("t.*")
-            .where(F.col("xa").isNotNull() & F.col("xb").isNotNull()))
-    g = long.groupBy("a", "b").agg(F.corr("xa", "xb").alias("r"), F.count(F.lit(1)).alias("n"),
-                                   F.var_pop("xa").alias("va"), F.var_pop("xb").alias("vb"))
-    valid = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
-    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("r"))))
+    columns = sorted(set(features))
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    means = values.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    sums = "sa double, sb double, saa double, sbb double, sab double"
+    moments = values.mapInArrow(_pair_moments(columns, [means[c] or 0.0 for c in columns]), f"a string, b string, n double, {sums}")
+    g = moments.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    n = F.col("n")
+    va, vb = F.col("saa") - F.col("sa") * F.col("sa") / n, F.col("sbb") - F.col("sb") * F.col("sb") / n
+    # a constant side leaves only rounding errors
+    valid = (n >= 2) & (va > 1e-13 * F.col("saa")) & (vb > 1e-13 * F.col("sbb"))
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(
+        F.lit(-1.0), (F.col("sab") - F.col("sa") * F.col("sb") / n) / F.sqrt(va * vb))))
     both = _both_orders(g.select("a", "b", F.when(valid, r).alias("r")), "r")
     # pairs without any complete row still appear, with a NULL r
     names = F.array(*[F.lit(f) for f in features])
@@ -63,19 +79,17 @@ def pearson_matrix(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def _rank_pairs(pairs: DataFrame, buckets: int) -> DataFrame:
-    """pairs: (a, b, xa, xb, w) distinct value pairs with weights -> adds ra, rb average ranks."""
+    """pairs: (a, b, xa, xb, w) distinct value pairs with weights -> adds n and average ranks ra, rb."""
     ca = ranking.value_cdf(pairs, ["a", "b"], "xa", weight="w", buckets=buckets)
     cb = ranking.value_cdf(pairs, ["a", "b"], "xb", weight="w", buckets=buckets)
-    ra = ca.select("a", "b", "xa", ranking.average_rank_column(F.col("n_below"), F.col("n_eq")).alias("ra"))
+    ra = ca.select("a", "b", "xa", F.col("n_total").alias("n"), ranking.average_rank_column(F.col("n_below"), F.col("n_eq")).alias("ra"))
     rb = cb.select("a", "b", "xb", ranking.average_rank_column(F.col("n_below"), F.col("n_eq")).alias("rb"))
     return pairs.join(ra, ["a", "b", "xa"]).join(rb, ["a", "b", "xb"])
 
 
 def _rank_correlation(ranked: DataFrame) -> DataFrame:
     """Weighted Pearson of average ranks per (a, b); ranks are centred on (n + 1) / 2 exactly."""
-    n = F.sum("w").over(_pair_window())
-    c = ranked.select("a", "b", "w", "ra", "rb", n.alias("n"))
-    c = c.select("a", "b", "w", "n", (F.col("ra") - (F.col("n") + 1) / 2).alias("ca"),
+    c = ranked.select("a", "b", "w", "n", (F.col("ra") - (F.col("n") + 1) / 2).alias("ca"),
                  (F.col("rb") - (F.col("n") + 1) / 2).alias("cb"))
     g = c.groupBy("a", "b").agg(
         F.first("n").alias("n"), F.sum(F.col("w") * F.col("ca") * F.col("cb")).alias("sab"),
@@ -86,12 +100,6 @@ def _rank_correlation(ranked: DataFrame) -> DataFrame:
     return g.select("a", "b", F.when(ok, rho).alias("rho"))
 
 
-def _pair_window():
-    from pyspark.sql import Window
-    # applied to distinct value pairs; a window per pair over pre-aggregated rows
-    return Window.partitionBy("a", "b")
-
-
 def spearman_pairs(df: DataFrame, pairs: list[tuple[str, str]], buckets: int = ranking.DEFAULT_BUCKETS) -> DataFrame:
     """(a, b, rho) for the given column pairs over pairwise-complete rows, ties averaged.
 
@@ -103,7 +111,9 @@ def spearman_pairs(df: DataFrame, pairs: list[tuple[str, str]], buckets: int = r
                               F.col(a).cast("double").alias("xa"), F.col(b).cast("double").alias("xb"))
                      for a, b in pairs])
     cols = sorted({c for pair in pairs for c in pair})
-    exploded = (_spread(df.select(*cols)).select(F.explode(recs).alias("t")).select("t.*")
+    # every row becomes one record per pair, so the rows are dealt out evenly before that
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    exploded = (df.select(*cols).repartition(tasks).select(F.explode(recs).alias("t")).select("t.*")
                 .where(F.col("xa").isNotNull() & F.col("xb").isNotNull()))
     distinct = exploded.groupBy("a", "b", "xa", "xb").agg(F.count(F.lit(1)).alias("w"))
     return _rank_correlation(_rank_pairs(distinct, buckets))
