@@ -68,9 +68,10 @@ def moments_long(long: DataFrame, keys: list[str], value: str = "value") -> Data
     """n, bias-corrected skewness G1 and excess kurtosis G2 per key.
 
     Spark's skewness/kurtosis are the population ratios g1 and g2; the sample
-    corrections follow. NULL for zero variance, or n below 3 (G1) or 4 (G2).
+    corrections follow. NULL for zero variance, or n below 3 (G1) or 4 (G2); a key
+    without any value has a row with n = 0.
     """
-    g = long.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+    g = long.groupBy(*keys).agg(
         F.count(value).alias("n"), F.var_pop(value).alias("_v"),
         F.skewness(value).alias("_g1"), F.kurtosis(value).alias("_g2"))
     n = F.col("n").cast("double")

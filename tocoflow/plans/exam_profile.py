@@ -201,7 +201,7 @@ FROM long GROUP BY feature"""
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean, sample std and exact distinct count over rows with feature and label."""
-    long = _long(read_exams(spark, data_dir).where(is_labelled())).where(F.col("value").isNotNull())
+    long = _long(read_exams(spark, data_dir).where(is_labelled()))
     return long.groupBy("feature").agg(
         F.count("value").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
@@ -210,7 +210,7 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEATURE_SUMMARY_SQL = with_ctes(EXAMS_CTE, FEATURES_LONG_CTE) + f"""SELECT feature, count(value) AS n, min(value) AS min,
   max(value) AS max, avg(value) AS mean, stddev_samp(value) AS std, count(DISTINCT value) AS n_distinct
-FROM long WHERE {LABELLED} AND value IS NOT NULL GROUP BY feature"""
+FROM long WHERE {LABELLED} GROUP BY feature"""
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 1e-4) -> DataFrame:

@@ -85,13 +85,10 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     as_text = lambda df: df.withColumn("tendency", pp.category_text(F.col("tendency")))
     enc = pp.OneHot(inputCols=["tendency"]).fit(as_text(mode.transform(train)))
     levels = enc.levels()["tendency"]
-    coded = enc.transform(as_text(mode.transform(read_exams(spark, data_dir).select("segment_id", "tendency"))))
-    cols = [f"tendency__{lv}" for lv in levels]
-    if not cols:
-        return coded.select("segment_id", F.lit(None).cast("string").alias("level"),
-                            F.lit(None).cast("int").alias("indicator")).where(F.lit(False))
-    return coded.select("segment_id", *cols).unpivot(["segment_id"], cols, "level", "indicator").select(
-        "segment_id", F.regexp_replace("level", "^tendency__", "").alias("level"), "indicator")
+    coded = as_text(mode.transform(read_exams(spark, data_dir).select("segment_id", "tendency")))
+    every = F.array(*map(F.lit, levels)).cast("array<string>")
+    return coded.select("segment_id", "tendency", F.explode(every).alias("level")).select(
+        "segment_id", "level", F.coalesce((F.col("tendency") == F.col("level")).cast("int"), F.lit(0)).alias("indicator"))
 
 
 _TEXT = "CASE WHEN {0} = floor({0}) THEN CAST(CAST({0} AS BIGINT) AS VARCHAR) ELSE CAST({0} AS VARCHAR) END"
