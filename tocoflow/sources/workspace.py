@@ -1,9 +1,8 @@
 """Where jobs write their tables, models and stream progress.
 
 Outputs live in the shared folder the cluster names in ``spark.checkpoint.dir``
-(or in ``spark.tocoflow.workspace`` when set). Nothing is written to a
-machine-local temporary folder on a cluster: with no shared folder configured,
-only a local-mode session gets a fresh scratch folder of its own.
+(or in ``spark.tocoflow.workspace`` when set), never in a temporary folder of
+one machine.
 
 Replacing a table never deletes the earlier copy: each write goes to a new
 version folder and an append-only manifest names the current one.
@@ -13,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import time
 import uuid
 
@@ -24,16 +22,11 @@ WORKSPACE_CONF = "spark.tocoflow.workspace"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local session without one gets a scratch folder."""
+    """The session's checkpoint folder: spark.checkpoint.dir, else one in the warehouse, which is shared too."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return sc.getCheckpointDir() or current
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tocoflow-ckpt-"))
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -45,8 +38,12 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 
 def dataset_tag(data_dir: str) -> str:
-    """Short stable tag naming the input folder, so outputs of different inputs stay apart."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """Short stable tag naming the input folder, so outputs of different inputs stay apart.
+
+    A path with a scheme, such as s3a://, is taken as it is; a local one from the root.
+    """
+    path = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
 def write_versioned(df: DataFrame, base: str, fmt: str = "parquet", partition_by: list[str] | None = None,
