@@ -1,4 +1,4 @@
-"""Sessions for the corpus tests: texts are small and made up, unless a test says otherwise."""
+"""Fixtures of the corpus tests: a documents table built from texts, and odd texts. All texts are made up."""
 
 from __future__ import annotations
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from corpus_samples import odd_texts
 
 from tocoflow.llm.components import connected_components
 from tocoflow.llm.repeated_bytes import repeated_starts
