@@ -26,6 +26,10 @@ SHINGLE_WORDS = 5
 BLOCK_SHINGLES = 400_000
 
 
+#: Shingles up to which a block is compared with Python sets.
+SMALL_BLOCK = 2_000
+
+
 def band_keys(values: np.ndarray, offsets: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """Band keys of every set: ``bands`` keys of ``rows`` signature values each; sets may not be empty."""
     turns = -(-bands * rows // 2)
@@ -63,8 +67,25 @@ def text_sets(column: pa.Array, fold: bool) -> list[np.ndarray]:
     return out
 
 
+def _small_links(sets: list[set[int]], percent: int) -> list[tuple[int, int]]:
+    """As ``spanning_links``, for sets so few and small that plain Python is faster."""
+    open_, links = list(range(len(sets))), []
+    while open_:
+        waiting = [open_.pop()]
+        while waiting:
+            i = waiting.pop()
+            near = [j for j in open_ if 100 * (common := len(sets[i] & sets[j])) >= percent * (
+                len(sets[i]) + len(sets[j]) - common)]
+            links += [(i, j) for j in near]
+            waiting += near
+            open_ = [j for j in open_ if j not in near]
+    return links
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links (i, j) that connect exactly the sets joined by a chain of pairs at or above the similarity."""
+    if sum(map(len, sets)) < SMALL_BLOCK:
+        return _small_links([set(s.tolist()) for s in sets], percent)
     sizes = np.array([len(s) for s in sets])
     offsets = np.concatenate(([0], np.cumsum(sizes)))
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
