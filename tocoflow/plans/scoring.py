@@ -9,13 +9,19 @@ the table with map-side partial counts.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tocoflow import presets
+from tocoflow.functions.columns import is_labelled
+from tocoflow.operators.models import predict
+from tocoflow.plans.comparison import best_model
 from tocoflow.plans.exam_sql import EXAMS_CTE, with_ctes
+from tocoflow.sources.reports import output_dir
 from tocoflow.sources.tables import read_exams
+from tocoflow.sources.workspace import current_version, read_current, write_versioned
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -53,6 +59,52 @@ def check_model_inputs(spark: SparkSession, data_dir: str, expected: list[str] |
     return input_check(read_exams(spark, data_dir), expected or presets.FEATURES)
 
 
+def require_inputs(df: DataFrame, expected: list[str]) -> None:
+    """Raises ValueError naming every expected column that is missing or not a number."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    faults = [f"{c} is missing" for c in expected if c not in types]
+    faults += [f"{c} is not a number" for c in expected if c in types and not isinstance(types[c], _NUMERIC)]
+    if faults:
+        raise ValueError("cannot score: " + ", ".join(faults))
+
+
+def score(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """(segment_id, proba, pred_class, confidence) of every row; a narrow transform, no shuffle."""
+    return predict(model, df, ["segment_id"]).select("segment_id", "proba", "pred_class",
+                                                     F.array_max("proba").alias("confidence"))
+
+
+def predict_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities of every segment, labelled or not, from the saved best model."""
+    model, entry = best_model(spark, data_dir)
+    exams = read_exams(spark, data_dir)
+    require_inputs(exams, entry["features"])
+    return score(model, exams)
+
+
+def upsert_predictions(spark: SparkSession, scored: DataFrame, base: str) -> DataFrame:
+    """Adds scored rows to the prediction table under base; a segment scored before gets its new row.
+
+    The merged table is a new version that readers see only once it is complete, so a job
+    that stops half-way leaves the earlier table in place and can simply run again.
+    """
+    if current_version(spark, base) is not None:
+        earlier = read_current(spark, base)
+        scored = scored.unionByName(earlier.join(scored.select("segment_id"), "segment_id", "left_anti"))
+    write_versioned(scored, base)
+    return read_current(spark, base)
+
+
+def score_new_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the segments without a valid label and keeps one prediction per segment."""
+    model, entry = best_model(spark, data_dir)
+    exams = read_exams(spark, data_dir)
+    require_inputs(exams, entry["features"])
+    new = exams.where(~F.coalesce(is_labelled(), F.lit(False)))
+    scored = score(model, new).select("segment_id", "pred_class", "proba", "confidence")
+    return upsert_predictions(spark, scored, output_dir(spark, data_dir, "segment_predictions"))
+
+
 _NUMERIC_SQL = "('DOUBLE', 'FLOAT', 'BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT', 'HUGEINT') OR data_type LIKE 'DECIMAL%'"
 
 CHECK_MODEL_INPUTS_SQL = with_ctes(

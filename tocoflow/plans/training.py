@@ -9,7 +9,6 @@ nsp, pred_class 1..3 and proba of classes 1, 2, 3.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from tocoflow.plans.exam_cleaning import training_rows
 from tocoflow.sources.models import save_model
 from tocoflow.sources.reports import output_dir
 from tocoflow.sources.tables import read_exams
+from tocoflow.sources.workspace import write_versioned
 
 FEATURES = presets.FEATURES
 
@@ -30,26 +30,30 @@ RANDOM_FOREST = ModelSpec("random_forest", {"n_trees": 600, "max_depth": None, "
 RBF_SVM = ModelSpec("rbf_svm", {"C": 1.0, "gamma": "scale", "class_weight": True, "n_components": 300, "seed": 42},
                     "SVM")
 BOOSTED_TREES = ModelSpec("boosted_trees", {"rounds": 800, "max_depth": 6, "learning_rate": 0.05, "subsample": 0.9,
-                                            "colsample": 0.9, "l2": 1.0, "class_weight": True, "seed": 42}, "XGBoost")
+                                            "colsample": 0.9, "l2": 1.0, "class_weight": True, "seed": 42}, "BoostedTrees")
 LOGISTIC_OVR = ModelSpec("logistic_ovr", {"C": 1.0, "max_iter": 10000, "tol": 1e-6, "seed": 42}, "LogisticOvR")
 
 
 def model_rows(spark: SparkSession, data_dir: str, seed: int = presets.SPLIT_SEED) -> DataFrame:
-    """Deduplicated training-table rows with label code (nsp - 1) and the split column."""
+    """Deduplicated training-table rows with label code (nsp - 1) and the split column, written and read back.
+
+    Fitting reads these rows many times, so the de-duplication and the split run once.
+    """
     rows = training_rows(cleaning.deduplicate(read_exams(spark, data_dir)))
-    # counted for the quotas and ranked for the split: computed once
-    rows = rows.withColumn("label", (F.col("nsp") - 1).cast("int")).cache()
-    return sampling.stratified_split(rows, presets.LABEL, presets.ID, 0.2, seed)
+    rows = rows.withColumn("label", (F.col("nsp") - 1).cast("int"))
+    split = sampling.stratified_split(rows, presets.LABEL, presets.ID, 0.2, seed)
+    return spark.read.schema(split.schema).parquet(
+        write_versioned(split, output_dir(spark, data_dir, "model_rows")))
 
 
-def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = model_rows(spark, data_dir).cache()
+def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    rows = model_rows(spark, data_dir)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
 def fit_and_score(spark: SparkSession, data_dir: str, spec: ModelSpec, save_as: str | None = None) -> DataFrame:
     """Fits spec on the training rows and predicts the test rows; optionally saves the model."""
-    train, test = _train_test(spark, data_dir)
+    train, test = train_test(spark, data_dir)
     model = fit_model(spec, train)
     if save_as:
         save_model(spark, model, output_dir(spark, data_dir, "models", save_as), FEATURES, {"spec": spec.__dict__})

@@ -21,19 +21,25 @@ from pyspark.sql import functions as F
 WORKSPACE_CONF = "spark.tocoflow.workspace"
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder all executors share: spark.checkpoint.dir, else one in the warehouse, which is shared too."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return (spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints").rstrip("/")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder: spark.checkpoint.dir, else one in the warehouse, which is shared too."""
+    """The session's own checkpoint folder, set under the shared one where the session has none."""
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+        sc.setCheckpointDir(shared_dir(spark))
     return sc.getCheckpointDir()
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
     base = spark.conf.get(WORKSPACE_CONF, None)
     if not base:
-        base = checkpoint_dir(spark).rstrip("/") + "/tocoflow"
+        # not the session's checkpoint folder: later sessions must find the saved models
+        base = shared_dir(spark) + "/tocoflow"
     return "/".join([base.rstrip("/"), *parts])
 
 
