@@ -139,7 +139,7 @@ def duplicate_copies(df: DataFrame, id_col: str = presets.ID, load_columns: list
     g = groups.alias("g")
     cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"g.{c}")) for c in keys]
     members = rows.join(g, cond, "inner").select(F.col(f"r.{id_col}").alias(id_col), "first_id")
-    cdf = ranking.value_cdf(members, ["first_id"], id_col, buckets=buckets)
+    cdf = ranking.value_cdf(members, ["first_id"], id_col, buckets=buckets, few_keys=False)
     return (cdf.where(F.col("n_below") > 0)
             .select(F.col(id_col), "first_id", (F.col("n_below") + 1).cast("int").alias("copy_no")))
 

@@ -23,12 +23,15 @@ DEFAULT_BUCKETS = 64
 
 
 def value_cdf(df: DataFrame, keys: list[str], value: str = "value", weight: str | None = None,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int = DEFAULT_BUCKETS, few_keys: bool = True) -> DataFrame:
     """One row per distinct non-null (keys, value): n_eq, n_below (strictly smaller) and n_total.
 
+    ``few_keys`` says that the number of keys does not grow with the data; without it the
+    per-key tables are joined as Spark sees fit by their size instead of being broadcast.
     With ``weight`` the counts are sums of that column instead of row counts.
     """
     w = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    small = F.broadcast if few_keys else (lambda table: table)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(w.alias("n_eq")))
     if buckets <= 1:
@@ -37,8 +40,8 @@ def value_cdf(df: DataFrame, keys: list[str], value: str = "value", weight: str
         probs = [i / buckets for i in range(1, buckets)]
         edges = counts.groupBy(*keys).agg(
             F.percentile_approx(value, F.array(*[F.lit(p) for p in probs]), 10 * buckets).alias("_edges"))
-        # keys x 1 rows: bounded by the number of keys, so broadcasting is safe
-        bucketed = (counts.join(F.broadcast(edges), keys, "left")
+        # one row per key
+        bucketed = (counts.join(small(edges), keys, "left")
                     .withColumn("_bucket", F.size(F.filter("_edges", lambda e: e < F.col(value))))
                     .drop("_edges"))
     totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("n_eq").alias("_bn"))
@@ -48,8 +51,8 @@ def value_cdf(df: DataFrame, keys: list[str], value: str = "value", weight: str
                            .rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
         F.sum("_bn").over(Window.partitionBy(*keys)).alias("n_total"))
     within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    # keys x buckets rows: bounded by keys and the bucket count, safe to broadcast
-    return (bucketed.join(F.broadcast(offsets), [*keys, "_bucket"], "inner")
+    # at most keys x buckets rows
+    return (bucketed.join(small(offsets), [*keys, "_bucket"], "inner")
             .select(*keys, value, "n_eq",
                     (F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(F.sum("n_eq").over(within), F.lit(0)))
                     .cast("bigint").alias("n_below"),

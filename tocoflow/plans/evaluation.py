@@ -210,7 +210,7 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked leaderboard of every comparison run, also written as CSV with a header."""
     board = leaderboard_frame(spark, data_dir)
     base = output_dir(spark, data_dir, "leaderboard")
-    write_versioned(board.coalesce(1), base, "csv", header="true")
+    write_versioned(board, base, "csv", header="true")
     return board
 
 
@@ -249,8 +249,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top model of each comparison run and its normalized confusion matrix; the choice is saved."""
     board = leaderboard_frame(spark, data_dir).where(F.col("rank") == 1).select(*KEYS, "test_balanced_accuracy")
     norm = metrics.confusion_normalized(_cm(spark, data_dir), KEYS)
-    # one row per comparison run
-    chosen = norm.join(F.broadcast(board), KEYS).select(*KEYS, "y_true", "y_pred", "share", "test_balanced_accuracy")
+    chosen = norm.join(board, KEYS).select(*KEYS, "y_true", "y_pred", "share", "test_balanced_accuracy")
     base = output_dir(spark, data_dir, "best_model_choice")
     write_versioned(board, base)
     return chosen

@@ -224,7 +224,7 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_exams(spark, data_dir)
     labelled = df.where(is_labelled())
     save_report(profiling.null_counts(labelled, only_affected=False), "prepare_training_table", "null_counts", data_dir)
-    save_report(cleaning.duplicate_copies(df).agg(F.count(F.lit(1)).alias("n_repeated")),
+    save_report(cleaning.copy_counts(df).select(F.col("n_removed").alias("n_repeated")),
                 "prepare_training_table", "repeated_segments", data_dir)
     save_report(class_retention(df, duration() > presets.MIN_DURATION_S), "prepare_training_table",
                 "duration_rule", data_dir)
