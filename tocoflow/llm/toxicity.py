@@ -28,6 +28,9 @@ EVIDENCE = 15.0
 #: How many times likelier an expression must be in toxic text to count; less is a matter of topic or language.
 LIKELIER = 4.0
 
+#: Columns of link counts: over all labelled documents, and over those that do not serve to calibrate.
+COUNTS = ("toxic", "ordinary", "toxic_fit", "ordinary_fit")
+
 
 def word_chain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every word's chain, A-Z read as a-z: shape (words, links), and the rows' word offsets."""
@@ -49,51 +52,68 @@ def word_chain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(parent, link, toxic, ordinary): how often each link of a chain follows its parent, per slice."""
+    """How often each link of a chain follows its parent, per slice and class.
+
+    ``toxic`` and ``ordinary`` count all rows, ``toxic_fit`` and ``ordinary_fit`` those
+    that do not serve to calibrate.
+    """
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        toxic = np.array(batch.column("toxic").to_pylist(), bool)
+        toxic, fits = (np.array(batch.column(c).to_pylist(), bool) for c in ("toxic", "fits"))
         for first, last in slices(offsets):
             chain, rows = word_chain(data, offsets[first:last + 1])
             if not len(chain):
                 continue
-            label = np.repeat(toxic[first:last], np.diff(rows))
             links = chain.ravel()
             parents = np.concatenate((np.zeros((len(chain), 1), np.uint64), chain[:, :-1]), axis=1).ravel()
             keys = mix(links ^ mix(parents))
             _, at, code = np.unique(keys, return_index=True, return_inverse=True)
-            every = np.bincount(code)
-            bad = np.bincount(code, np.repeat(label, chain.shape[1])).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(parents[at].view(np.int64)), pa.array(links[at].view(np.int64)),
-                                              pa.array(bad), pa.array(every - bad)], ["parent", "link", "toxic", "ordinary"])
+            repeats = np.diff(rows)
+
+            def count(documents: np.ndarray) -> pa.Array:
+                chosen = np.repeat(np.repeat(documents[first:last], repeats), chain.shape[1])
+                return pa.array(np.bincount(code, chosen).astype(np.int64))
+
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parents[at].view(np.int64)), pa.array(links[at].view(np.int64)),
+                 count(toxic), count(~toxic), count(toxic & fits), count(~toxic & fits)],
+                ["parent", "link", *COUNTS])
 
 
 def link_scores(counts: DataFrame) -> DataFrame:
-    """(parent, link, score): log-likelihood of a link in the toxic model less that in the ordinary one.
+    """(parent, link, score, score_fit): log-likelihood of a link in the toxic model less that in the ordinary one.
 
-    Both are Kneser-Ney models with absolute discounting. The mass taken from seen
+    ``score`` comes from all rows, ``score_fit`` from the ``_fit`` counts. Both models
+    are Kneser-Ney models with absolute discounting. The mass taken from seen
     links is given out by the counts that both classes share. Links that are rare, or
     not much likelier in toxic text, are left to the shared counts alone, where the
-    models agree, so they score 0 and get no row: harmless words in a text do not
+    models agree, so their score is null: harmless words in a text do not
     make up for an insult.
     """
-    links = counts.groupBy("parent", "link").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    links = counts.groupBy("parent", "link").agg(*[F.sum(c).alias(c) for c in COUNTS])
     parents = links.groupBy("parent").agg(
-        F.sum("toxic").alias("all_toxic"), F.sum("ordinary").alias("all_ordinary"),
-        F.sum((F.col("toxic") > 0).cast("long")).alias("kinds_toxic"),
-        F.sum((F.col("ordinary") > 0).cast("long")).alias("kinds_ordinary"))
-    shared = (F.col("toxic") + F.col("ordinary")) / (F.col("all_toxic") + F.col("all_ordinary"))
+        *[F.sum(c).alias(f"all_{c}") for c in COUNTS],
+        *[F.sum((F.col(c) > 0).cast("long")).alias(f"kinds_{c}") for c in COUNTS])
+
+    def score(toxic: str, ordinary: str) -> Column:
+        shared = (F.col(toxic) + F.col(ordinary)) / (F.col(f"all_{toxic}") + F.col(f"all_{ordinary}"))
+
+        def likelihood(kind: str) -> Column:
+            kept = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"kinds_{kind}") * shared
+            return F.when(F.col(f"all_{kind}") > 0, kept / F.col(f"all_{kind}")).otherwise(shared)
 
-    def likelihood(kind: str) -> Column:
-        kept = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"kinds_{kind}") * shared
-        return F.when(F.col(f"all_{kind}") > 0, kept / F.col(f"all_{kind}")).otherwise(shared)
+        def surprise(kind: str) -> Column:
+            return F.when(F.col(kind) > 0, F.col(kind) * F.log(F.col(kind) / (F.col(f"all_{kind}") * shared))).otherwise(0.0)
 
-    def surprise(kind: str) -> Column:
-        return F.when(F.col(kind) > 0, F.col(kind) * F.log(F.col(kind) / (F.col(f"all_{kind}") * shared))).otherwise(0.0)
+        ratio = F.log(likelihood(toxic) / likelihood(ordinary))
+        return F.when((F.col(toxic) > 0) & (2 * (surprise(toxic) + surprise(ordinary)) >= EVIDENCE)
+                      & (ratio >= math.log(LIKELIER)), ratio)
 
-    return (links.join(parents, "parent").where(2 * (surprise("toxic") + surprise("ordinary")) >= EVIDENCE)
-            .select("parent", "link", F.log(likelihood("toxic") / likelihood("ordinary")).alias("score"))
-            .where(F.col("score") >= math.log(LIKELIER)))
+    # a link that no toxic text has is never LIKELIER times likelier there, so it need not meet its parent
+    return (links.where(F.col("toxic") > 0).join(parents, "parent")
+            .select("parent", "link", score("toxic", "ordinary").alias("score"),
+                    score("toxic_fit", "ordinary_fit").alias("score_fit"))
+            .where(F.col("score").isNotNull() | F.col("score_fit").isNotNull()))
 
 
 class LinkTable:
@@ -106,7 +126,7 @@ class LinkTable:
             bits += 1
         self.shift = np.uint64(64 - bits)
         self.keys, self.scores = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits)
-        order = np.argsort(np.abs(scores))
+        order = np.lexsort((keys, np.abs(scores)))
         at = (keys >> self.shift)[order]
         self.keys[at], self.scores[at] = keys[order], scores[order]
 
@@ -173,15 +193,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     # at most about fit_documents rows, whatever the input
     picked = F.broadcast(known.where(draw < int(share * 1_000_000)))
     sample = materialize(docs.join(picked, F.col("doc_id") == F.col("_id")).select("_id", "text", "toxic"), "labelled")
-    calibrate = F.pmod(F.xxhash64("_id", F.lit("curve")), F.lit(4)) == 0
+    fits = F.pmod(F.xxhash64("_id", F.lit("curve")), F.lit(4)) != 0
+    scores = link_scores(sample.select("text", "toxic", fits.alias("fits")).mapInArrow(
+        _count_links, ", ".join(f"{c} long" for c in ("parent", "link", *COUNTS)))).toPandas()
 
-    def fit(rows: DataFrame) -> Broadcast[LinkTable]:
-        scores = link_scores(rows.select("text", "toxic").mapInArrow(
-            _count_links, "parent long, link long, toxic long, ordinary long")).toPandas()
-        return spark.sparkContext.broadcast(LinkTable(*(scores[c].to_numpy() for c in ("parent", "link", "score"))))
+    def table_of(column: str) -> Broadcast[LinkTable]:
+        known_scores = scores[scores[column].notna()]
+        return spark.sparkContext.broadcast(
+            LinkTable(*(known_scores[c].to_numpy() for c in ("parent", "link", column))))
 
-    curve = _mean_scores(sample.where(calibrate), fit(sample.where(~calibrate)), ["toxic"], "toxic boolean").toPandas()
-    table = fit(sample)
+    curve = _mean_scores(sample.where(~fits), table_of("score_fit"), ["toxic"], "toxic boolean").toPandas()
+    table = table_of("score")
     slope, level = fit_logistic(curve["mean_score"].to_numpy(), curve["toxic"].to_numpy().astype(float)) \
         if curve["toxic"].nunique() == 2 else (0.0, 0.0)
     scored = _mean_scores(docs.select(F.col("doc_id").cast("long"), "text"), table, ["doc_id"], "doc_id long")
