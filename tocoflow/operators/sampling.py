@@ -2,7 +2,7 @@
 
 Randomness comes from a seeded hash of each row's id (see
 ``functions.columns.stable_hash_key``), so results do not depend on how the
-data is partitioned. Ranks within a class use the bucketed CDF, so a large
+data is partitioned. Ranks within a class are taken slice by slice, so a large
 class is not sorted in one task.
 """
 
@@ -18,19 +18,25 @@ from tocoflow import presets
 from tocoflow.functions.columns import stable_hash_key
 from tocoflow.operators import ranking
 
+#: Bits of the seeded hash, and the leading ones that cut a class into slices to sort.
+HASH_BITS, SLICE_BITS = 60, 14
+
 
 def seeded_rank(df: DataFrame, keys: list[str], id_col: str, seed: int, rank_col: str = "rank") -> DataFrame:
-    """Adds a 0-based rank within ``keys`` in the order of (seeded hash of id, id)."""
-    t = df.withColumn("_h", stable_hash_key(seed, id_col))
-    if not keys:
-        t, keys = t.withColumn("_all", F.lit(0)), ["_all"]
-    cdf = ranking.value_cdf(t, keys, "_h").select(*keys, "_h", "n_below")
-    # equal hashes are rare; this window only orders rows sharing one hash value
-    tie = F.row_number().over(Window.partitionBy(*keys, "_h").orderBy(id_col)) - 1
-    out = (t.withColumn("_tie", tie).join(cdf, [*keys, "_h"])
-           .withColumn(rank_col, (F.col("n_below") + F.col("_tie")).cast("bigint"))
-           .drop("_h", "_tie", "n_below"))
-    return out.drop("_all") if "_all" in out.columns else out
+    """Adds a 0-based rank within ``keys`` (few values each) in the order of (seeded hash of id, id).
+
+    The hash is uniform, so its leading bits cut every class into even slices. Each
+    slice is sorted on its own and starts where the smaller ones end.
+    """
+    t = df.withColumn("_h", stable_hash_key(seed, id_col)).withColumn("_slice", F.shiftright("_h", HASH_BITS - SLICE_BITS))
+    sizes = t.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*keys, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy("_h", id_col)) - 1
+    # at most 2 ** SLICE_BITS rows a class
+    return (t.withColumn("_within", within).join(F.broadcast(starts), [*keys, "_slice"])
+            .withColumn(rank_col, (F.col("_start") + F.col("_within")).cast("bigint"))
+            .drop("_h", "_slice", "_within", "_start"))
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
