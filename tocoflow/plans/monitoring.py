@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocoflow import presets
-from tocoflow.functions.columns import is_labelled
+from tocoflow.functions.columns import is_labelled, utc_date
 from tocoflow.operators import cleaning
 from tocoflow.plans.exam_cleaning import COPY_COLS
 from tocoflow.plans.exam_sql import EXAMS_CTE, LABELLED, with_ctes
@@ -19,11 +19,6 @@ from tocoflow.sources.tables import read_exams
 FEATURES = presets.FEATURES
 
 
-def utc_date(timestamp: str) -> Column:
-    """Calendar day of a timestamp in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
-
-
 def class_share_by_exam_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of recording and class: labelled segments and their share, to see the class balance move."""
     months = (read_exams(spark, data_dir).where(is_labelled())

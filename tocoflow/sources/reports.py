@@ -10,17 +10,19 @@ from tocoflow.sources.workspace import dataset_tag, workspace, write_versioned
 
 log = logging.getLogger("tocoflow")
 
+LOGGED_ROWS = 50
+
 
 def save_report(df: DataFrame, job: str, name: str, data_dir: str) -> DataFrame:
-    """Writes a report table (JSON) under the job's report folder and logs its rows.
+    """Writes a report table (JSON) under the job's report folder and logs its first rows.
 
-    Reports are sized by columns or classes, so logging their rows is cheap.
-    Returns the written report read back.
+    A report may have a row per input file, so the log shows only LOGGED_ROWS of them.
+    Returns the written report, whole, read back.
     """
     spark = df.sparkSession
-    path = write_versioned(df.coalesce(1), workspace(spark, "reports", dataset_tag(data_dir), job, name), "json")
+    path = write_versioned(df, workspace(spark, "reports", dataset_tag(data_dir), job, name), "json")
     out = spark.read.schema(df.schema).json(path)
-    for r in out.collect():
+    for r in out.limit(LOGGED_ROWS).collect():
         log.info("%s/%s: %s", job, name, r.asDict())
     return out
 

@@ -15,6 +15,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,12 +72,20 @@ def write_versioned(df: DataFrame, base: str, fmt: str = "parquet", partition_by
     return path
 
 
-def current_version(spark: SparkSession, base: str) -> str | None:
-    """Path of the newest version written under base, or None."""
+def read_json_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The JSON files under path, or None if there is no such path; any other failure is raised."""
     try:
-        rows = spark.read.json(f"{base}/_manifest").orderBy(F.desc("written_at")).limit(1).collect()
-    except Exception:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest version written under base, or None."""
+    written = read_json_if_written(spark, f"{base}/_manifest", "path string, written_at double")
+    rows = written.orderBy(F.desc("written_at")).limit(1).collect() if written is not None else []
     return rows[0]["path"] if rows else None
 
 
