@@ -24,6 +24,9 @@ BOUNDARY_RATIO, COPIES = 1.03, 3
 #: A query reads every list whose centroid is at most so much farther than its nearest.
 SEARCH_RATIO = 1.2
 
+#: Lists that a query reads first; their best vectors set the score that those of its other lists must reach.
+FIRST_LISTS = 8
+
 #: Centroids that each centroid is linked to in the search graph.
 GRAPH_LINKS = 16
 
@@ -51,7 +54,7 @@ class CentroidGraph:
         return np.sqrt(np.maximum(squares, 0))
 
     def search(self, query: np.ndarray, ratio: float) -> list[int]:
-        """Centroids within ``ratio`` times the nearest distance, followed along the links."""
+        """Centroids within ``ratio`` times the nearest distance, nearest first, followed along the links."""
         def distance(at: np.ndarray) -> np.ndarray:
             return np.sqrt(((self.centroids[at] - query) ** 2).sum(1))
 
@@ -72,7 +75,7 @@ class CentroidGraph:
             for d, j in zip(distance(new).tolist(), new.tolist()):
                 best = min(best, d)
                 heapq.heappush(waiting, (d, j))
-        return [i for far, i in found if far <= best * ratio]
+        return [i for far, i in sorted(found) if far <= best * ratio]
 
 
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
@@ -103,7 +106,10 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _listed(vectors: DataFrame, graph, ratio: float, copies: int | None) -> DataFrame:
-    """Adds list: one row for each posting list that a vector joins (copies) or reads (all in reach)."""
+    """Adds list and place: one row for each posting list that a vector joins (copies) or reads (all in reach).
+
+    ``place`` counts a vector's lists from 0, nearest first.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if frame.empty:
@@ -116,32 +122,59 @@ def _listed(vectors: DataFrame, graph, ratio: float, copies: int | None) -> Data
                 near = np.argsort(far, axis=1)[:, :copies]
                 lists = [[j for j in own if d[j] <= d[own[0]] * ratio] for own, d in zip(near.tolist(), far)]
             at = np.repeat(np.arange(len(rows)), list(map(len, lists)))
-            yield frame.iloc[at].assign(list=np.concatenate(lists).astype(np.int32))
+            place = np.concatenate([np.arange(len(own)) for own in lists])
+            yield frame.iloc[at].assign(list=np.concatenate(lists).astype(np.int32), place=place.astype(np.int32))
 
-    return vectors.mapInPandas(run, "vec_id long, embedding array<double>, list int")
+    return vectors.mapInPandas(run, "vec_id long, embedding array<double>, list int, place int")
 
 
 def _nearest_in_block(top: int):
+    """Compares queries with vectors: the ``top`` best of each query among those that reach its floor."""
     def run(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(queries) and len(vectors):
             q, v = np.stack(queries["embedding"].to_numpy()), np.stack(vectors["embedding"].to_numpy())
             q_id, v_id = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
+            floor = queries["floor"].to_numpy(np.float64, na_value=-np.inf)
+            # near ties are scored again, in an order of adding that is the same for all
+            slack = lambda score: 1e-9 * np.maximum(1.0, np.abs(score))
+            least = np.where(np.isfinite(floor), floor - slack(floor), -np.inf)
             for first in range(0, len(q), 256):
                 rough = q[first:first + 256] @ v.T
                 rough[q_id[first:first + 256, None] == v_id[None]] = -np.inf
-                kth = -np.partition(-rough, min(top, len(v)) - 1, axis=1)[:, min(top, len(v)) - 1]
-                # every tie with the last place is scored again, in an order of adding that is the same for all
-                for i, own in enumerate(rough):
-                    near = np.flatnonzero((own >= kth[i] - 1e-9 * max(1.0, abs(kth[i]))) & (own > -np.inf))
+                reach = (rough >= least[first:first + 256, None]) & (rough > -np.inf)
+                for i in np.flatnonzero(reach.any(axis=1)):
+                    near = np.flatnonzero(reach[i])
+                    if len(near) > top:
+                        own = rough[i, near]
+                        last = np.partition(own, -top)[-top]
+                        near = near[own >= last - slack(last)]
                     score = (v[near] * q[first + i]).sum(axis=1)
                     best = np.lexsort((v_id[near], -score))[:top]
-                    out.append(pd.DataFrame({"query_id": q_id[first + i], "vec_id": v_id[near][best], "score": score[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                    found.append((np.full(len(best), q_id[first + i]), v_id[near][best], score[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return run
 
 
+def _search_lists(asked: DataFrame, posted: DataFrame, top: int) -> DataFrame:
+    """(query_id, vec_id, score): the best of every list that a query reads; long lists are compared in blocks."""
+    sizes = small_side(posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("v_parts"))
+                       .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("q_parts")), "list"))
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_parts")).cast("int")
+        return (rows.join(sizes, "list").withColumn(own, part)
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
+                .drop("v_parts", "q_parts", "place"))
+
+    keys = ["list", "v", "q"]
+    found = placed(asked, "q", "v").groupBy(*keys).cogroup(placed(posted, "v", "q").groupBy(*keys)).applyInPandas(
+        _nearest_in_block(top), "query_id long, vec_id long, score double")
+    # a vector may be on several lists
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the ``top`` vectors of largest inner product.
 
@@ -152,7 +185,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> Data
     Centroids are fitted on a bounded sample; every vector is then put on the list
     of its nearest centroid and, near a boundary, on up to two more. A query walks
     a graph of the centroids and reads all lists in reach: many where the data has
-    no clusters, few where it has. Long lists are compared in blocks.
+    no clusters, few where it has. The nearest FIRST_LISTS come first; the others
+    then return only vectors that score at least as high as the ``top``-th found there.
     """
     spark = vectors.sparkSession
     usable = materialize(usable_vectors(vectors), "vectors")
@@ -165,19 +199,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> Data
     graph = spark.sparkContext.broadcast(CentroidGraph(fit_centroids(points, min(MAX_LISTS, n // LIST_SIZE + 1))))
     posted = materialize(_listed(usable, graph, BOUNDARY_RATIO, COPIES), "posting-lists")
     asked = materialize(_listed(usable.where(is_query), graph, SEARCH_RATIO, None), "queries")
-    sizes = small_side(posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("v_parts"))
-                       .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("q_parts")), "list"))
-
-    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_parts")).cast("int")
-        return (rows.join(sizes, "list").withColumn(own, part)
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
-                .select("list", "v", "q", "vec_id", "embedding"))
-
-    keys = ["list", "v", "q"]
-    found = placed(asked, "q", "v").groupBy(*keys).cogroup(placed(posted, "v", "q").groupBy(*keys)).applyInPandas(
-        _nearest_in_block(top), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    rank = F.row_number().over(order)
+    near = materialize(_search_lists(asked.where(F.col("place") < FIRST_LISTS).withColumn("floor", F.lit(None).cast("double")),
+                                     posted, top).withColumn("rank", rank).where(F.col("rank") <= top), "nearest-lists")
+    floors = near.where(F.col("rank") == top).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    further = _search_lists(asked.where(F.col("place") >= FIRST_LISTS).join(floors, "vec_id", "left"), posted, top)
+    return (near.drop("rank").unionByName(further).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", rank).where(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))
