@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from tocoflow.llm import nearest
 from tocoflow.llm.main_text import extract_main_text, main_text
 from tocoflow.llm.nearest import nearest_vectors
 
@@ -59,3 +60,16 @@ def test_nearest_vectors(spark):
     assert np.mean([len(set(got[q]) & set(exact[q])) / 10 for q in exact]) >= 0.95
     few = nearest_vectors(table.where("vec_id < 5 or vec_id = 5000"), F.col("vec_id") == 0, 10)
     assert few.count() == 4 and nearest_vectors(table.where("vec_id < 0"), F.lit(True)).count() == 0
+
+
+def test_every_query_finds_as_many_vectors_as_there_are(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_SIZE", 10)
+    random = np.random.default_rng(8)
+    points = random.normal(size=(600, 8))
+    points[:200] = points[0]
+    points[200:230] = 50 * np.repeat(random.normal(size=(10, 8)), 3, axis=0)
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.lit(True), 20).groupBy("query_id").count().collect()
+    assert len(found) == 600 and {r["count"] for r in found} == {20}
+    few = nearest_vectors(table.where("vec_id >= 200 and vec_id < 215"), F.lit(True), 20).groupBy("query_id").count().collect()
+    assert len(few) == 15 and {r["count"] for r in few} == {14}

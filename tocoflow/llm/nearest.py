@@ -24,7 +24,10 @@ BOUNDARY_RATIO, COPIES = 1.03, 3
 #: A query reads every list whose centroid is at most so much farther than its nearest.
 SEARCH_RATIO = 1.2
 
-#: Lists that a query reads first; their best vectors set the score that those of its other lists must reach.
+#: Centroids closer than this share of their length count as one.
+SAME_CENTROID = 1e-6
+
+#: Lists that a query reads first, and at least; their best vectors set the score that those of its other lists must reach.
 FIRST_LISTS = 8
 
 #: Centroids that each centroid is linked to in the search graph.
@@ -39,6 +42,8 @@ class CentroidGraph:
 
     def __init__(self, centroids: np.ndarray):
         self.centroids = centroids
+        #: Vectors whose nearest centroid is this one, once they are counted.
+        self.sizes = np.zeros(len(centroids), np.int64)
         apart = self.distances(centroids)
         np.fill_diagonal(apart, np.inf)
         near = np.argsort(apart, axis=1)[:, :GRAPH_LINKS]
@@ -53,8 +58,11 @@ class CentroidGraph:
         squares = (vectors ** 2).sum(1)[:, None] + (self.centroids ** 2).sum(1)[None] - 2 * vectors @ self.centroids.T
         return np.sqrt(np.maximum(squares, 0))
 
-    def search(self, query: np.ndarray, ratio: float) -> list[int]:
-        """Centroids within ``ratio`` times the nearest distance, nearest first, followed along the links."""
+    def search(self, query: np.ndarray, ratio: float, vectors: int) -> list[int]:
+        """Centroids within ``ratio`` times the nearest distance, nearest first, followed along the links.
+
+        There are at least FIRST_LISTS, and as many as it takes to hold ``vectors`` vectors, or all.
+        """
         def distance(at: np.ndarray) -> np.ndarray:
             return np.sqrt(((self.centroids[at] - query) ** 2).sum(1))
 
@@ -62,20 +70,24 @@ class CentroidGraph:
         seen[0] = True
         start = float(distance(np.array([0]))[0])
         best, waiting, found = start, [(start, 0)], []
-        spare = GRAPH_LINKS
+        spare, held = GRAPH_LINKS, 0
         while waiting:
             far, i = heapq.heappop(waiting)
-            if far > best * ratio:
+            if far > best * ratio and held >= vectors:
                 spare -= 1
                 if spare < 0:
                     break
             found.append((far, i))
+            held += self.sizes[i]
             new = self.links[i][~seen[self.links[i]]]
             seen[new] = True
             for d, j in zip(distance(new).tolist(), new.tolist()):
                 best = min(best, d)
                 heapq.heappush(waiting, (d, j))
-        return [i for far, i in sorted(found) if far <= best * ratio]
+        found.sort()
+        enough = np.searchsorted(np.cumsum([self.sizes[i] for _, i in found]), vectors) + 1
+        reach = sum(far <= best * ratio for far, _ in found)
+        return [i for _, i in found[:max(reach, enough, FIRST_LISTS)]]
 
 
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
@@ -95,7 +107,14 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarra
             members = np.flatnonzero(own == large)
             if sizes[large] * lists > 2 * len(sample):
                 centroids[small] = sample[members[random.integers(len(members))]]
-    return centroids
+    # equal vectors must not be split over centroids that differ by rounding only
+    squares = (centroids ** 2).sum(1)
+    kept: list[int] = []
+    for i in range(lists):
+        apart = ((centroids[kept] - centroids[i]) ** 2).sum(1)
+        if not (apart <= SAME_CENTROID ** 2 * squares[i]).any():
+            kept.append(i)
+    return centroids[kept]
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -105,10 +124,10 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")))
 
 
-def _listed(vectors: DataFrame, graph, ratio: float, copies: int | None) -> DataFrame:
+def _listed(vectors: DataFrame, graph, ratio: float, copies: int | None = None, least: int = 0) -> DataFrame:
     """Adds list and place: one row for each posting list that a vector joins (copies) or reads (all in reach).
 
-    ``place`` counts a vector's lists from 0, nearest first.
+    The lists that a vector reads hold ``least`` vectors or all there are. ``place`` counts a vector's lists from 0, nearest first.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -116,7 +135,7 @@ def _listed(vectors: DataFrame, graph, ratio: float, copies: int | None) -> Data
                 continue
             rows = np.stack(frame["embedding"].to_numpy())
             if copies is None:
-                lists = [graph.value.search(row, ratio) for row in rows]
+                lists = [graph.value.search(row, ratio, least) for row in rows]
             else:
                 far = graph.value.distances(rows)
                 near = np.argsort(far, axis=1)[:, :copies]
@@ -185,7 +204,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> Data
     Centroids are fitted on a bounded sample; every vector is then put on the list
     of its nearest centroid and, near a boundary, on up to two more. A query walks
     a graph of the centroids and reads all lists in reach: many where the data has
-    no clusters, few where it has. The nearest FIRST_LISTS come first; the others
+    no clusters, few where it has, but enough to find ``top`` vectors if there are
+    so many. The nearest FIRST_LISTS come first; the others
     then return only vectors that score at least as high as the ``top``-th found there.
     """
     spark = vectors.sparkSession
@@ -196,9 +216,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> Data
     if sample.empty:
         sample = usable.limit(1).toPandas()
     points = np.stack(sample.sort_values("vec_id")["embedding"].to_numpy()) if len(sample) else np.zeros((1, 1))
-    graph = spark.sparkContext.broadcast(CentroidGraph(fit_centroids(points, min(MAX_LISTS, n // LIST_SIZE + 1))))
-    posted = materialize(_listed(usable, graph, BOUNDARY_RATIO, COPIES), "posting-lists")
-    asked = materialize(_listed(usable.where(is_query), graph, SEARCH_RATIO, None), "queries")
+    graph = CentroidGraph(fit_centroids(points, min(MAX_LISTS, n // LIST_SIZE + 1)))
+    posted = materialize(_listed(usable, spark.sparkContext.broadcast(graph), BOUNDARY_RATIO, COPIES), "posting-lists")
+    for own, size in posted.where("place = 0").groupBy("list").count().collect():
+        graph.sizes[own] = size
+    # a query may be among the vectors it meets
+    asked = materialize(_listed(usable.where(is_query), spark.sparkContext.broadcast(graph), SEARCH_RATIO, least=top + 1), "queries")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(order)
     near = materialize(_search_lists(asked.where(F.col("place") < FIRST_LISTS).withColumn("floor", F.lit(None).cast("double")),
