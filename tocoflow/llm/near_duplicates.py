@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocoflow.llm.shared import materialize
+from tocoflow.llm.shared import materialize, with_row_key
 from tocoflow.llm.similar_sets import SHINGLE_WORDS, band_keys, distinct_sets, similar_components
 from tocoflow.llm.wordhash import mix, shingles, slices, text_bytes, word_hashes
 
@@ -70,6 +70,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
-    kept = near_duplicates(docs, percent).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each group that ``near_duplicates`` finds in ``docs``, with all its columns.
+
+    It is the one with the smallest doc_id. A doc_id may be null, which comes last,
+    or repeated: rows count as documents of their own, so equal rows are one group.
+    """
+    keyed = with_row_key(docs, "documents")
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), percent).select(
+        F.col("doc_id").alias("_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key"))
+    kept = groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select("first._key"), "_key", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocoflow.llm.shared import materialize
+from tocoflow.llm.shared import materialize, with_row_key
 
 ASSIGNMENT = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -170,9 +170,12 @@ def span_digests(found: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found span replaced by ``mask``; n_chars, if present, follows the new text.
 
-    Overlapping spans are masked once. All rows stay, with their own columns.
+    Overlapping spans are masked once. All rows stay, with their own columns, also
+    those whose doc_id is null or repeated.
     """
-    found = find_secrets(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("_doc_id"), F.col("spans").alias("_spans"))
+    keyed = with_row_key(docs, "documents")
+    found = (find_secrets(keyed.select(F.col("_key").alias("doc_id"), "text")).where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("_key"), F.col("spans").alias("_spans")))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, span: Column) -> Column:
@@ -182,9 +185,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     masked = F.aggregate("_spans", start, step, lambda s: F.concat(s["text"], F.substring(
         F.col("_text"), s["at"] + 1, F.length("_text"))))
-    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col("doc_id").alias("_id"),
-                      F.col("text").alias("_text"))
-    joined = own.join(found, F.col("_id") == F.col("_doc_id"), "left").withColumn(
+    own = keyed.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "_key", F.col("text").alias("_text"))
+    joined = own.join(found, "_key", "left").withColumn(
         "_masked", F.when(F.col("_spans").isNull(), F.col("_text")).otherwise(masked))
     columns = [F.col("_masked").alias("text") if c == "text" else
                F.length("_masked").cast("long").alias(c) if c == "n_chars" else F.col(f"_row.`{c}`") for c in docs.columns]

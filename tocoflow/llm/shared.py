@@ -26,6 +26,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """df with a number of its own for every row in ``_key``, written once so that all reads agree on it.
+
+    Joins on it are right even where ids are null or rows are repeated.
+    """
+    return materialize(df.withColumn("_key", F.monotonically_increasing_id()), name)
+
+
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Marks df for broadcast if it has at most ``rows`` rows; else joins shuffle it.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocoflow.llm.shared import materialize, small_side
+from tocoflow.llm.shared import materialize, small_side, with_row_key
 
 MAX_REPEATS = 3
 
@@ -38,37 +38,42 @@ def source_targets(weighted: DataFrame, repeats: int = MAX_REPEATS) -> DataFrame
             .drop("_level"))
 
 
-def mix_sources(docs: DataFrame, repeats: int = MAX_REPEATS) -> DataFrame:
+def mix_sources(docs: DataFrame, repeats: int = MAX_REPEATS, *carried: str) -> DataFrame:
     """(doc_id, size, source_size, target, copies, taken) for every row of ``docs`` (doc_id, text, source).
 
     size is the number of words (null text: 0). A source's rate is its target over
     its size. Each of its documents is taken floor(rate) times, plus once more with
     the remaining fraction as probability. The draws are seeded by a hash of doc_id,
-    so a rerun agrees. They are spread evenly over documents in order of size:
+    or of the text if that is null, so a rerun agrees. The result keeps the ``carried`` columns too. They are spread evenly over documents in order of size:
     each keeps its probability, while the words taken stay close to the target.
     Sources of size 0 have target 0. The table of sources is handled in one task.
     """
-    sized = materialize(docs.select("doc_id", "source", F.coalesce(F.regexp_count(
+    seed = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    sized = materialize(docs.select("doc_id", *carried, "source", seed.alias("_seed"), F.coalesce(F.regexp_count(
         "text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
     targets = small_side(source_targets(cyclic_weights(sources), repeats).withColumnRenamed("source", "_source"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     drawn = (sized.join(targets, F.col("source").eqNullSafe(F.col("_source")))
              .withColumn("_rate", rate)
-             .withColumn("_group", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("_docs") / DRAW_ROWS))))
-    turn = F.row_number().over(Window.partitionBy("source", "_group").orderBy("size", F.xxhash64("doc_id"), "doc_id"))
+             .withColumn("_group", F.pmod("_seed", F.ceil(F.col("_docs") / DRAW_ROWS))))
+    turn = F.row_number().over(Window.partitionBy("source", "_group").orderBy("size", "_seed", "doc_id"))
     start = F.pmod(F.xxhash64("source", "_group", F.lit("start")), F.lit(1 << 20)) / F.lit(1 << 20)
     fraction = F.col("_rate") - F.floor("_rate")
     extra = F.floor(F.col("_turn") * fraction + start) - F.floor((F.col("_turn") - 1) * fraction + start)
     return (drawn.withColumn("_turn", turn)
             .withColumn("copies", (F.floor("_rate") + extra).cast("int"))
-            .select("doc_id", "size", "source_size", "target", "copies",
+            .select("doc_id", *carried, "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))
 
 
 def repeat_documents(docs: DataFrame, repeats: int = MAX_REPEATS) -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix_sources`` takes it, with their own columns."""
-    copies = mix_sources(docs, repeats).where("copies > 0").select(F.col("doc_id").alias("_doc_id"), "copies")
-    own = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    return (own.join(copies, F.col("doc_id") == F.col("_doc_id"))
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it, with their own columns.
+
+    A doc_id may be null or repeated; every row is drawn for itself.
+    """
+    keyed = with_row_key(docs, "documents")
+    copies = mix_sources(keyed, repeats, "_key").where("copies > 0").select("_key", "copies")
+    own = keyed.select("_key", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    return (own.join(copies, "_key")
             .select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*"))
