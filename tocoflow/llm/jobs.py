@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables of a data folder: documents, pages, labels and embeddings.
+"""Corpus jobs over the tables of a data folder: documents, pages, labels, embeddings and benchmark.
 
 Each takes (spark, data_dir) and returns one table.
 """
@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocoflow.llm import (byte_bpe, host_quality, main_text, near_duplicates, nearest, passages, repeated_bytes, secret_scan,
-                          source_mix, toxicity)
+from tocoflow.llm import (byte_bpe, host_quality, main_text, near_duplicates, nearest, passages, repeated_bytes, search,
+                          secret_scan, source_mix, toxicity)
 from tocoflow.sources.tables import read_table
 
 
@@ -68,3 +68,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which earlier documents each document repeats passages of."""
     return passages.repeated_passages(documents(spark, data_dir))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where items leak into the corpus."""
+    return search.search_documents(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
