@@ -100,14 +100,16 @@ def host_verdicts(counted: DataFrame, host: str = "source", max_failure: float =
                         ).withColumn("host_rejected", F.col("host_failure") > max_failure)
 
 
-def judge_documents(counted: DataFrame, host: str = "source", max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
+def judge_documents(counted: DataFrame, host: str = "source", max_failure: float = MAX_HOST_FAILURE,
+                    failures: DataFrame | None = None) -> DataFrame:
     """Adds host_failure and kept to the rows of ``with_text_counts``.
 
     kept is false if the document breaks the rules itself or its host is rejected.
-    A document without a host is judged alone, with a null host_failure. ``counted``
-    is read twice and should be written first.
+    A document without a host is judged alone, with a null host_failure. The hosts
+    are judged by ``failures``, a written table with their column and base_failed; by
+    default that is ``counted``, which should then be written.
     """
-    hosts = small_side(host_verdicts(counted, host, max_failure))
+    hosts = small_side(host_verdicts(counted if failures is None else failures, host, max_failure))
     return (counted.join(hosts, F.col(host) == F.col("_host"), "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False)))
             .drop("_host", "host_docs", "host_rejected"))
@@ -122,5 +124,7 @@ def assess_documents(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with their own columns."""
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    counted = materialize(with_text_counts(docs.select(own, "source", "text")).drop("text"), "quality")
-    return judge_documents(counted).where("kept").select("_row.*")
+    counted = with_text_counts(docs.select(own, "source", "text")).drop("text")
+    # counting twice is cheaper than writing all texts once more
+    failures = materialize(counted.select("source", "base_failed"), "quality")
+    return judge_documents(counted, failures=failures).where("kept").select("_row.*")

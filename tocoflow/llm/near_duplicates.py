@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocoflow.llm.shared import materialize, with_row_key
+from tocoflow.llm.shared import mark_likely, materialize, with_row_key
 from tocoflow.llm.similar_sets import SHINGLE_WORDS, band_keys, distinct_sets, similar_components
 from tocoflow.llm.wordhash import mix, shingles, slices, text_bytes, word_hashes
 
@@ -59,7 +59,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     firsts = full.join(distinct.select(F.col("id").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "id")
 
     def texts(ids: DataFrame) -> DataFrame:
-        return ids.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+        # only texts that may be compared are moved
+        likely = mark_likely(docs.select(F.col("doc_id").alias("id"), "text"), "id", ids.select("id")).where("_likely")
+        return ids.join(likely.drop("_likely"), "id")
 
     linked = similar_components(firsts, texts, percent, fold=True)
     groups = distinct.join(linked, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
@@ -75,9 +77,17 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     It is the one with the smallest doc_id. A doc_id may be null, which comes last,
     or repeated: rows count as documents of their own, so equal rows are one group.
     """
-    keyed = with_row_key(docs, "documents")
-    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), percent).select(
-        F.col("doc_id").alias("_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key"))
-    kept = groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(first.alias("first"))
-    return keyed.join(kept.select("first._key"), "_key", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed, key = with_row_key(docs, "documents")
+    own = keyed.select(F.col(key).alias("row"), F.col("doc_id").alias("own_id"), "text")
+    groups = near_duplicates(own.select(F.col("row").alias("doc_id"), "text"), percent).select(
+        F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("own_id").isNull().alias("last"), "own_id", "row"))
+    # a group of one row keeps it, so only the rows that give way are listed
+    shared = groups.join(groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1"), "component_id")
+    ranked = materialize(shared.select("row", "component_id").join(own.select("row", "own_id"), "row"), "shared-groups")
+    kept = ranked.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    dropped = materialize(ranked.select("row").join(kept, "row", "left_anti"), "dropped")
+    marked = mark_likely(keyed, key, dropped)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    likely = marked.where("_likely").join(dropped.withColumnRenamed("row", "_row_"), F.col(key) == F.col("_row_"), "left_anti")
+    return marked.where("NOT _likely").select(*columns).unionByName(likely.select(*columns))

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocoflow.llm.shared import materialize, with_row_key
+from tocoflow.llm.shared import mark_likely, materialize, with_row_key
 
 ASSIGNMENT = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -153,9 +153,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def span_digests(found: DataFrame) -> DataFrame:
     """Per document: counts of the pattern kinds, a digest of their spans, and all spans as text."""
     def written(spans: Column) -> Column:
-        kind = F.element_at(F.array(*map(F.lit, KINDS)), 1)
         names = F.array(*map(F.lit, KINDS))
-        del kind
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
@@ -173,9 +171,9 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     Overlapping spans are masked once. All rows stay, with their own columns, also
     those whose doc_id is null or repeated.
     """
-    keyed = with_row_key(docs, "documents")
-    found = (find_secrets(keyed.select(F.col("_key").alias("doc_id"), "text")).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("_key"), F.col("spans").alias("_spans")))
+    keyed, key = with_row_key(docs, "documents")
+    found = materialize(find_secrets(keyed.select(F.col(key).alias("doc_id"), "text")).where(F.size("spans") > 0)
+                        .select(F.col("doc_id").alias("_row_key"), F.col("spans").alias("_spans")), "found-secrets")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, span: Column) -> Column:
@@ -185,9 +183,12 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     masked = F.aggregate("_spans", start, step, lambda s: F.concat(s["text"], F.substring(
         F.col("_text"), s["at"] + 1, F.length("_text"))))
-    own = keyed.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "_key", F.col("text").alias("_text"))
-    joined = own.join(found, "_key", "left").withColumn(
+    own = keyed.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(key).alias("_row_key"),
+                       F.col("text").alias("_text"))
+    # only texts that may hold secrets are moved
+    marked = mark_likely(own, "_row_key", found.select("_row_key"))
+    joined = marked.where("_likely").join(found, "_row_key", "left").withColumn(
         "_masked", F.when(F.col("_spans").isNull(), F.col("_text")).otherwise(masked))
     columns = [F.col("_masked").alias("text") if c == "text" else
                F.length("_masked").cast("long").alias(c) if c == "n_chars" else F.col(f"_row.`{c}`") for c in docs.columns]
-    return joined.select(*columns)
+    return marked.where("NOT _likely").select("_row.*").unionByName(joined.select(*columns))

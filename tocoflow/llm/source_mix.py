@@ -72,8 +72,9 @@ def repeat_documents(docs: DataFrame, repeats: int = MAX_REPEATS) -> DataFrame:
 
     A doc_id may be null or repeated; every row is drawn for itself.
     """
-    keyed = with_row_key(docs, "documents")
-    copies = mix_sources(keyed, repeats, "_key").where("copies > 0").select("_key", "copies")
-    own = keyed.select("_key", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    return (own.join(copies, "_key")
+    keyed, key = with_row_key(docs, "documents")
+    rows = keyed.select("doc_id", "text", "source", F.col(key).alias("_row_key"))
+    copies = mix_sources(rows, repeats, "_row_key").where("copies > 0").select("_row_key", "copies")
+    own = keyed.select(F.col(key).alias("_row_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    return (own.join(copies, "_row_key")
             .select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*"))
