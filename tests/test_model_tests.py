@@ -23,3 +23,13 @@ def test_mcnemar_p_value():
     assert m.mcnemar_p(0, 3) == pytest.approx(0.25)
     assert m.mcnemar_p(2, 8) == pytest.approx(2 * (1 + 10 + 45) / 1024)
     assert 0 < m.mcnemar_p(500_000, 501_000) < 1
+
+
+def test_rows_without_a_score_stay_out(spark, tmp_path):
+    rows = [(1, 1, [0.9995, 0.0, 0.0]), (2, 2, [0.9999, 0.0, 0.0]), (3, 2, None), (4, 2, [None, 0.5, 0.5]),
+            (5, 2, [float("nan"), 0.5, 0.5]), (6, 2, [])]
+    spark.createDataFrame([(i, "r", "m", i, y, 1, p) for i, y, p in rows],
+                          "pred_id long, run_id string, model string, record_id long, y_true int, y_pred int, proba array<double>"
+                          ).write.parquet(str(tmp_path / "holdout_predictions.parquet"))
+    found = {r["class"]: (r["n_pos"], r["n_neg"], r["auc"]) for r in m.roc_auc_by_class(spark, str(tmp_path)).collect()}
+    assert found[1] == (1, 1, 0.0) and found[3] == (0, 4, None)

@@ -13,12 +13,13 @@ import json
 import math
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tocoflow.functions.columns import clip_keep_null
 from tocoflow.operators import cleaning
@@ -282,3 +283,78 @@ class LabelIndexer(_ColumnsEstimator):
     def fit_stats(self, dataset, cols):
         return {c: sorted(r[0] for r in dataset.select(c).where(F.col(c).isNotNull()).distinct().collect())
                 for c in cols}
+
+
+# ---------------------------------------------------------------- numeric and categorical columns together
+
+class RequiredInputs(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Passes a table on unchanged if it has all input columns as numbers; else names the first that fails."""
+
+    @keyword_only
+    def __init__(self, inputCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset):
+        kinds = {f.name: f.dataType for f in dataset.schema.fields}
+        for c in self.getInputCols():
+            if c not in kinds:
+                raise ValueError(f"input column {c} is missing")
+            if not isinstance(kinds[c], T.NumericType):
+                raise ValueError(f"input column {c} is not numeric but {kinds[c].simpleString()}")
+        return dataset
+
+
+class FeatureArrayModel(_ColumnsModel):
+    """Adds ``features``: the numeric columns, then an indicator for every fitted level of each category."""
+
+    def output_names(self) -> list[str]:
+        stats = self.get_stats()
+        return [*stats["numeric"], *(f"{c}={level:g}" for c, levels in stats["levels"].items() for level in levels)]
+
+    def bundle(self) -> dict:
+        """Input names, output names, target name and classes, as a training script needs them."""
+        stats = self.get_stats()
+        return {"inputs": self.getInputCols(), "outputs": self.output_names(), "target": stats["target"], "classes": stats["classes"]}
+
+    def _transform(self, dataset):
+        stats = self.get_stats()
+        numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if known else F.lit(0.0) for c, known in stats["numeric"].items()]
+        levels = [F.coalesce((F.col(c) == F.lit(level)).cast("double"), F.lit(0.0))
+                  for c, found in stats["levels"].items() for level in found]
+        return dataset.withColumn("features", F.array(*numbers, *levels))
+
+
+class FeatureArray(_ColumnsEstimator):
+    """Learns which numeric columns have values, the levels of the categories and the classes of the target."""
+    model_class = FeatureArrayModel
+    categories = Param(Params._dummy(), "categories", "input columns that are categories", typeConverter=TypeConverters.toListString)
+    target = Param(Params._dummy(), "target", "label column", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, inputCols=None, categories=None, target=None):
+        super(_ColumnsEstimator, self).__init__()
+        self._set(**self._input_kwargs)
+
+    def fit_stats(self, dataset, cols):
+        categories, target = self.getOrDefault(self.categories), self.getOrDefault(self.target)
+        numeric = [c for c in cols if c not in categories]
+        counts = dataset.agg(*[F.count(c).alias(c) for c in numeric]).first()
+
+        def distinct(c: str) -> list:
+            # sized by the vocabulary
+            return sorted(r[0] for r in dataset.select(c).where(F.col(c).isNotNull()).distinct().collect())
+
+        return {"numeric": {c: counts[c] > 0 for c in numeric}, "levels": {c: distinct(c) for c in categories},
+                "target": target, "classes": distinct(target)}
+
+
+def mixed_preprocessor(numeric: list[str], categories: list[str], target: str) -> Pipeline:
+    """Routes columns by role into one array ``features``, all learned from the rows it is fitted on.
+
+    Numbers: gaps to the median, then standardized. Categories: gaps to the mode, then one
+    indicator per fitted level in ascending order; a level unseen in fitting gives zeros.
+    """
+    return Pipeline(stages=[RequiredInputs(inputCols=[*numeric, *categories]), MedianImputer(inputCols=numeric),
+                            Standardizer(inputCols=numeric), ModeImputer(inputCols=categories),
+                            FeatureArray(inputCols=[*numeric, *categories], categories=categories, target=target)])

@@ -239,13 +239,18 @@ WHERE {LABELLED} AND end_s - start_s > 600"""
 
 # ---------------------------------------------------------------- robust cleaning
 
-def robust_model_view(df: DataFrame, k: float = 1.5, min_count: int = 20) -> DataFrame:
-    """Named labels, copies removed, impossible values nulled, outliers capped; nulls kept.
+def distinct_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exam segments with named labels and without copies, written once for all the steps that read them."""
+    named = read_exams(spark, data_dir).withColumn("nsp", cleaning.name_labels(F.col("nsp")))
+    return spark.read.schema(named.schema).parquet(
+        write_versioned(cleaning.deduplicate(named), output_dir(spark, data_dir, "distinct_exams")))
+
+
+def robust_model_view(kept: DataFrame, k: float = 1.5, min_count: int = 20) -> DataFrame:
+    """``distinct_exams`` with impossible values nulled and outliers capped; nulls kept.
 
     Columns that end up entirely NULL are dropped.
     """
-    named = df.withColumn("nsp", cleaning.name_labels(F.col("nsp")))
-    kept = cleaning.deduplicate(named)
     bounded = cleaning.apply_bounds(kept)
     numeric = [f.name for f in bounded.schema.fields
                if profiling.is_numeric_type(f.dataType) and f.name not in (presets.ID, presets.LABEL)]
@@ -256,14 +261,12 @@ def robust_model_view(df: DataFrame, k: float = 1.5, min_count: int = 20) -> Dat
 
 def robust_clean_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model view of the robust cleaning, written with its nulls kept for later imputation."""
-    df = read_exams(spark, data_dir)
-    named = df.withColumn("nsp", cleaning.name_labels(F.col("nsp")))
-    kept = cleaning.deduplicate(named)
-    save_report(cleaning.copy_counts(named).select(F.col("n_removed").alias("n_removed_repeats")),
-                "robust_clean_exams", "repeats_removed", data_dir)
+    kept = distinct_exams(spark, data_dir)
+    removed = read_exams(spark, data_dir).count() - kept.count()
+    save_report(spark.createDataFrame([(removed,)], "n_removed_repeats long"), "robust_clean_exams", "repeats_removed", data_dir)
     save_report(cleaning.bound_violations(kept), "robust_clean_exams", "values_nulled_by_range", data_dir)
     base = output_dir(spark, data_dir, "robust_model_view")
-    write_versioned(robust_model_view(df), base)
+    write_versioned(robust_model_view(kept), base)
     return read_current(spark, base)
 
 
@@ -303,7 +306,7 @@ def robust_imputed_export(model_view: DataFrame, max_levels: int = 20) -> DataFr
 
 def robust_clean_imputed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export view: the model view with gaps imputed, written as CSV and Parquet for hand-off."""
-    view = robust_model_view(read_exams(spark, data_dir))
+    view = robust_model_view(distinct_exams(spark, data_dir))
     export = robust_imputed_export(view)
     base = output_dir(spark, data_dir, "robust_export")
     path = write_versioned(export, base + "/parquet")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tocoflow import presets
 from tocoflow.functions.columns import is_labelled, unpivot_features
-from tocoflow.operators import correlation, profiling, ranking
+from tocoflow.operators import correlation, information, profiling, ranking
 from tocoflow.plans.exam_sql import EXAMS_CTE, FEATURES_LONG_CTE, LABELLED, with_ctes
 from tocoflow.sources.tables import read_exams
 
@@ -357,3 +357,12 @@ def target_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TARGET_SPEARMAN_SQL = with_ctes(EXAMS_CTE) + "SELECT feature, rho, row_number() OVER (ORDER BY rho DESC NULLS LAST, feature)::INT AS position FROM (\n" + "\nUNION ALL\n".join(
     _spearman_pair_sql(f, "nsp", f, "nsp", f"AND {LABELLED}").replace("feature_a", "feature", 1) for f in FEATURES) + ")"
+
+
+def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature tells about the label, in nats, by its values' neighbours; the most telling first."""
+    rows = read_exams(spark, data_dir).where(is_labelled()).select(presets.ID, presets.LABEL, *presets.FEATURES)
+    found = information.mutual_information(rows, presets.FEATURES, presets.LABEL, presets.ID)
+    # one row per feature
+    order = Window.orderBy(F.desc("mutual_information"), "feature")
+    return found.withColumn("position", F.row_number().over(order)).orderBy("position")

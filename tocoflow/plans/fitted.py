@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tocoflow import presets
 from tocoflow.operators import preprocessing as pp
+from tocoflow.plans.exam_cleaning import robust_clean_exams
 from tocoflow.plans.exam_sql import EXAMS_CTE, LABELLED, with_ctes
 from tocoflow.plans.splits import labelled_rows, split_ctes, split_rows
 from tocoflow.sources.models import save_model
@@ -126,3 +127,23 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     save_model(spark, model, output_dir(spark, data_dir, "preprocessing"), FEATURES)
     out = model.transform(read_exams(spark, data_dir).select("segment_id", "nsp", *FEATURES))
     return out.select("segment_id", "nsp", vector_to_array("features_vec").alias("features"))
+
+
+#: Inputs of the mixed preprocessing; tendency is a category there.
+MIXED_NUMERIC = [c for c in FEATURES if c != "tendency"]
+
+
+def fit_mixed_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robustly cleaned segments with a known label: split, and features from numeric and categorical columns.
+
+    The preprocessing is learned from the train rows and saved with its input and output
+    names, the target's name and its classes.
+    """
+    rows = robust_clean_exams(spark, data_dir).where(F.col("nsp").isin(*presets.LABEL_NAMES.values()))
+    # the cleaning leaves out columns without any value
+    known = {f.name for f in read_exams(spark, data_dir).schema.fields} - set(rows.columns)
+    rows = rows.withColumns({c: F.lit(None).cast("double") for c in FEATURES if c in known})
+    split = split_rows(rows.select("segment_id", "nsp", *FEATURES))
+    model = pp.mixed_preprocessor(MIXED_NUMERIC, ["tendency"], presets.LABEL).fit(split.where(F.col("split") == "train"))
+    save_model(spark, model, output_dir(spark, data_dir, "mixed_preprocessing"), FEATURES, model.stages[-1].bundle())
+    return model.transform(split).select("segment_id", "nsp", "split", "features")

@@ -74,16 +74,16 @@ def roc_auc_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_id", "model", "y_true", "proba", F.explode(F.array(*[F.lit(c) for c in presets.LABEL_CODES])).alias("class"))
     scored = rows.select(*keys, nan_to_null(F.try_element_at("proba", F.col("class"))).alias("score"),
                          (F.col("y_true") == F.col("class")).alias("positive"))
-    counts = scored.groupBy(*keys, "score").agg(F.count_if("positive").alias("pos"), F.count_if(~F.col("positive")).alias("neg"))
+    used = F.col("score").isNotNull()
+    counts = scored.groupBy(*keys, "score").agg(F.count_if(F.col("positive") & used).alias("pos"),
+                                                F.count_if(~F.col("positive") & used).alias("neg"))
     counts = counts.withColumn("part", F.greatest(F.lit(0.0), F.least(
         F.lit(SCORE_RANGES - 1.0), F.floor(F.col("score") * SCORE_RANGES).cast("double"))))
     below = Window.partitionBy(*keys, "part").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    used = F.col("score").isNotNull()
     parts = (counts.withColumn("lower", F.coalesce(F.sum("neg").over(below), F.lit(0)))
              .groupBy(*keys, "part").agg(
-                 F.coalesce(F.sum(F.when(used, F.col("pos"))), F.lit(0)).alias("pos"),
-                 F.coalesce(F.sum(F.when(used, F.col("neg"))), F.lit(0)).alias("neg"),
-                 F.sum(F.when(used, F.col("pos") * (F.col("lower") + F.col("neg") / 2.0))).alias("wins")))
+                 F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+                 F.sum(F.col("pos") * (F.col("lower") + F.col("neg") / 2.0)).alias("wins")))
     # rows without a score hold no counts, wherever they sort; at most SCORE_RANGES rows per key
     lower = F.coalesce(F.sum("neg").over(Window.partitionBy(*keys).orderBy("part")
                                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tocoflow import presets
 from tocoflow.functions.columns import is_labelled
-from tocoflow.operators import sampling
+from tocoflow.operators import oversampling, sampling
+from tocoflow.operators.preprocessing import Standardizer
 from tocoflow.plans.exam_sql import EXAMS_CTE, LABELLED, with_ctes
 from tocoflow.sources.tables import read_exams
 
@@ -111,3 +112,11 @@ def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHUFFLE_ROWS_SQL = with_ctes(EXAMS_CTE, _LAB) + f"""SELECT segment_id,
   row_number() OVER (ORDER BY {hash_key_sql(presets.RESAMPLE_SEED)}, segment_id) - 1 AS position FROM lab"""
+
+
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized complete training rows, with synthetic ones that bring every class to the size of the largest."""
+    train = training_rows_of_split(spark, data_dir).select(presets.ID, presets.LABEL, *presets.FEATURES).dropna()
+    scaled = Standardizer(inputCols=presets.FEATURES).fit(train).transform(train)
+    rows = scaled.select(F.col(presets.ID).alias("id"), F.col(presets.LABEL).alias("label"), F.array(*presets.FEATURES).alias("x"))
+    return oversampling.smote(rows).select(F.col("label").alias(presets.LABEL), "synthetic", F.col("x").alias("features"))
