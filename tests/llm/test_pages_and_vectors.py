@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tocoflow.llm import nearest
@@ -26,6 +27,25 @@ def test_page_without_landmarks_keeps_dense_lines():
     assert PROSE in text and text.count(PROSE) == 3 and "x0 x1" not in text
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='content has-sidebar'>", "<form action='/page'>", "<div id='search-results-page'>",
+                                     "<div class='post no-comments'>", "<div class='widget main-column'>"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_wrappers_named_like_furniture_keep_the_article(wrapper, element):
+    page = f"""<body><header>Site</header>{wrapper}<{element}><p>{PROSE}</p><p>{PROSE}</p></{element}>
+    <div class='comments'><p>{PROSE} I agree.</p></div><div class='newsletter'>Join us</div></{wrapper[1:5].strip()}><footer>End</footer>"""
+    assert main_text(page) == f"{PROSE} {PROSE}"
+
+
+def test_comments_in_article_elements_are_left_out():
+    page = f"<article class='post tag-comment'><p>{PROSE}</p></article><article class='comment'><p>{PROSE} So true.</p></article>"
+    assert main_text(page) == PROSE
+
+
+def test_sidebar_longer_than_the_article_stays_out():
+    page = f"<div><p>{PROSE}</p></div><div class='sidebar'><p>{PROSE}</p><p>{PROSE}</p></div><form><label>Your name</label></form>"
+    assert main_text(page) == PROSE
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<p>a<p"), (4, "u", "no tags &amp; text"), (5, "u", "<" * 500)],
                                   "page_id long, url string, html string")

@@ -14,30 +14,50 @@ from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
-#: Elements whose text never belongs to the article.
-UNWANTED = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select",
+#: Elements whose text never belongs to the article. Forms are judged like page furniture: some wrap the whole page.
+UNWANTED = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "button", "select",
             "textarea", "iframe", "svg", "object", "menu", "dialog"}
 
 #: Words in class, id or role that mark page furniture.
 FURNITURE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsored", "sponsor", "promo", "promotion",
              "banner", "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "masthead",
-             "cookie", "cookies", "consent", "notice", "popup", "modal", "comment", "comments", "disqus", "respond", "reply",
-             "replies", "newsletter", "subscribe", "signup", "share", "sharing", "social", "related", "recommended", "widget",
-             "search", "login", "complementary", "contentinfo", "alert"}
+             "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "signup", "share", "sharing",
+             "social", "related", "recommended", "widget", "search", "login", "complementary", "contentinfo", "alert"}
+
+#: Words that mark what readers wrote.
+COMMENTS = {"comment", "comments", "disqus", "respond", "reply", "replies"}
+
+#: First and last words of names that tell what an element has or is set to, not what it is: has-sidebar, comments-open.
+HAVING = {"has", "have", "no", "not", "with", "without", "is", "show", "hide"}
+SETTING = {"open", "closed", "enabled", "disabled", "page", "layout", "template"}
 
 #: Elements that keep text on the line it is on.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 
 LANDMARKS = {"article", "main"}
+#: Characters from which a line counts as running text when a wrapper is judged.
+PROSE_CHARS = 80
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 
 
+def name_words(attrs: list[tuple[str, str | None]]) -> list[list[str]]:
+    """The words of every class, id and role name, without names that only tell a state."""
+    names = [re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1-\2", name).lower())
+             for key, value in attrs if key in ("class", "id", "role") and value for name in value.split()]
+    return [words for words in names if words and words[0] not in HAVING and (len(words) == 1 or words[-1] not in SETTING)]
+
+
 @dataclass
 class Line:
-    """Text between two block boundaries, the tags in it and the landmark that it is in (0: none)."""
+    """Text between two block boundaries, the tags in it, and where it is.
+
+    ``landmark`` numbers the article or main element around it (0: none), ``marks``
+    the elements around it that look like page furniture.
+    """
 
     landmark: int
+    marks: tuple[int, ...] = ()
     pieces: list[str] = field(default_factory=list)
     tags: int = 1
 
@@ -51,16 +71,18 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines = [Line(0)]
-        self._open: list[tuple[str, bool, int]] = []
+        self._open: list[tuple[str, bool, int, tuple[int, ...]]] = []
         self._landmarks = 0
+        self._marks = 0
 
-    def _state(self) -> tuple[bool, int]:
-        return self._open[-1][1:] if self._open else (False, 0)
+    def _state(self) -> tuple[bool, int, tuple[int, ...]]:
+        return self._open[-1][1:] if self._open else (False, 0, ())
 
     def _break(self) -> None:
-        landmark = self._state()[1]
-        if self.lines[-1].pieces or self.lines[-1].landmark != landmark:
-            self.lines.append(Line(landmark))
+        _, landmark, marks = self._state()
+        last = self.lines[-1]
+        if last.pieces or (last.landmark, last.marks) != (landmark, marks):
+            self.lines.append(Line(landmark, marks))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -72,16 +94,21 @@ class PageLines(HTMLParser):
                     break
                 if self._open[i][0] not in INLINE:
                     break
-        hidden, landmark = self._state()
+        hidden, landmark, marks = self._state()
         if tag not in VOID:
-            words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall("[a-z]+", v.lower())}
-            known = tag in LANDMARKS or tag in ("html", "body")
-            hidden = hidden or tag in UNWANTED or (tag == "header" and not landmark) or (not known and bool(words & FURNITURE)) \
-                or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
+            names = [] if tag in ("html", "body") else name_words(attrs)
+            # articles carry their topics as classes, so only the first word of a name tells that one is a comment
+            by_readers = any(COMMENTS.intersection(words[:1] if tag in LANDMARKS else words) for words in names)
+            furniture = tag == "form" or (tag not in LANDMARKS and any(FURNITURE.intersection(words) for words in names))
+            hidden = hidden or tag in UNWANTED or (tag == "header" and not landmark) or by_readers \
+                or (furniture and tag in INLINE) or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
+            if furniture:
+                self._marks += 1
+                marks = (*marks, self._marks)
             if tag in LANDMARKS and not landmark:
                 self._landmarks += 1
                 landmark = self._landmarks
-            self._open.append((tag, hidden, landmark))
+            self._open.append((tag, hidden, landmark, marks))
         if tag not in INLINE:
             self._break()
         self.lines[-1].tags += 1
@@ -115,19 +142,36 @@ def dense_lines(density: np.ndarray) -> np.ndarray:
     return upper if high > 3 * low else np.ones(len(density), bool)
 
 
+def misread_wrappers(lines: list[tuple[Line, str]]) -> set[int]:
+    """Marks of the elements that look like page furniture but hold the page's main text.
+
+    Where an article or main element has running text, only such text counts. The elements
+    around most of it are wrappers if what lies outside of all marks is less than a quarter of that.
+    """
+    prose = [(line, len(text)) for line, text in lines if len(text) >= PROSE_CHARS]
+    sizes: dict[tuple[int, ...], int] = {(): 0}
+    for line, size in [p for p in prose if p[0].landmark] or prose:
+        sizes[line.marks] = sizes.get(line.marks, 0) + size
+    largest = max(sizes, key=sizes.get)
+    return set(largest) if 4 * sizes[()] < sizes[largest] else set()
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; "" for a null or empty page.
 
     Lines are the text between block elements. Page furniture is left out as its
     tags name it: menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts, comments. The rest is scored by characters per tag, and regions of
+    scripts, comments. A name alone doesn't hide the main text: a wrapper or form
+    around it counts as content. The rest is scored by characters per tag, and regions of
     dense lines are content. If most of it lies in an article or main element,
     that element's lines are the result, short ones included.
     """
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
-    lines = [(line.landmark, text, len(text) / line.tags) for line in parser.lines if (text := line.text())]
+    found = [(line, text) for line in parser.lines if (text := line.text())]
+    wrappers = misread_wrappers(found)
+    lines = [(line.landmark, text, len(text) / line.tags) for line, text in found if wrappers.issuperset(line.marks)]
     if not lines:
         return ""
     chosen = dense_lines(np.array([density for _, _, density in lines]))
