@@ -93,3 +93,17 @@ def test_every_query_finds_as_many_vectors_as_there_are(spark, monkeypatch):
     assert len(found) == 600 and {r["count"] for r in found} == {20}
     few = nearest_vectors(table.where("vec_id >= 200 and vec_id < 215"), F.lit(True), 20).groupBy("query_id").count().collect()
     assert len(few) == 15 and {r["count"] for r in few} == {14}
+
+
+def test_a_query_is_sent_to_few_shelves_however_many_lists_it_reads():
+    # without clusters, so most lists are in reach
+    points = np.random.default_rng(9).normal(size=(4_000, 64))
+    graph = nearest.CentroidGraph(nearest.fit_centroids(points[20:], 400, 2))
+    graph.sizes[:] = 500
+    graph.fill_shelves(graph.sizes)
+    assert np.bincount(graph.shelf).max() * 500 <= nearest.SHELF_ROWS
+    sent = nearest._asked(graph, points[:20], 21)
+    lists = [len(graph.search(row, nearest.SEARCH_RATIO, 21)) for row in points[:20]]
+    shelves = [len(first) + len(further) for first, further in zip(sent["first"], sent["further"])]
+    assert max(lists) > 100 and max(shelves) <= 20
+    assert all(not set(first) & set(further) for first, further in zip(sent["first"], sent["further"]))

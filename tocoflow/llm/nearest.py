@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,9 +33,16 @@ FIRST_LISTS = 8
 #: Centroids that each centroid is linked to in the search graph.
 GRAPH_LINKS = 16
 
-#: Vectors or queries that one comparison takes at most, about.
+#: Queries that one comparison takes at most, about.
 BLOCK_ROWS = 4_096
 
+#: Neighbouring lists stand on a shelf, which holds so many vectors at most, or about this part of all. A query
+#: is sent once to each shelf, not to each of the hundreds of lists that it may read.
+SHELF_ROWS, SHELF_SHARE = 65_536, 1 / 16
+
+#: Vectors that are measured against the centroids at a time.
+LISTED_VECTORS = 512
+
 
 class CentroidGraph:
     """Centroids with links to their neighbours, searched from near to far."""
@@ -44,6 +51,8 @@ class CentroidGraph:
         self.centroids = centroids
         #: Vectors whose nearest centroid is this one, once they are counted.
         self.sizes = np.zeros(len(centroids), np.int64)
+        #: The shelf of each list, once they are filled.
+        self.shelf = np.zeros(len(centroids), np.int32)
         apart = self.distances(centroids)
         np.fill_diagonal(apart, np.inf)
         near = np.argsort(apart, axis=1)[:, :GRAPH_LINKS]
@@ -58,6 +67,16 @@ class CentroidGraph:
         squares = (vectors ** 2).sum(1)[:, None] + (self.centroids ** 2).sum(1)[None] - 2 * vectors @ self.centroids.T
         return np.sqrt(np.maximum(squares, 0))
 
+    def fill_shelves(self, rows: np.ndarray) -> None:
+        """Puts neighbouring lists, which hold ``rows`` vectors each, on common shelves; a longer list has its own."""
+        room = min(SHELF_ROWS, max(BLOCK_ROWS, int(rows.sum() * SHELF_SHARE)))
+        open_, shelf = np.arange(len(rows)), 0
+        while len(open_):
+            near = open_[np.argsort(((self.centroids[open_] - self.centroids[open_[0]]) ** 2).sum(1), kind="stable")]
+            taken = near[:max(1, np.searchsorted(np.cumsum(rows[near]), room, "right"))]
+            self.shelf[taken] = shelf
+            open_, shelf = np.setdiff1d(open_, taken), shelf + 1
+
     def search(self, query: np.ndarray, ratio: float, vectors: int) -> list[int]:
         """Centroids within ``ratio`` times the nearest distance, nearest first, followed along the links.
 
@@ -124,27 +143,36 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")))
 
 
-def _listed(vectors: DataFrame, graph, ratio: float, copies: int | None = None, least: int = 0) -> DataFrame:
-    """Adds list and place: one row for each posting list that a vector joins (copies) or reads (all in reach).
+def _posted(graph: CentroidGraph, rows: np.ndarray) -> dict[str, list]:
+    """The lists that each vector joins, nearest first."""
+    far = graph.distances(rows)
+    near = np.argsort(far, axis=1)[:, :COPIES]
+    return {"lists": [[j for j in own if d[j] <= d[own[0]] * BOUNDARY_RATIO] for own, d in zip(near.tolist(), far)]}
 
-    The lists that a vector reads hold ``least`` vectors or all there are. ``place`` counts a vector's lists from 0, nearest first.
+
+def _asked(graph: CentroidGraph, rows: np.ndarray, least: int) -> dict[str, list]:
+    """The shelves with the nearest FIRST_LISTS lists of each query, and those with the others that it reads.
+
+    The lists that a query reads hold ``least`` vectors or all there are.
     """
+    out: dict[str, list] = {"first": [], "further": []}
+    for row in rows:
+        shelves = graph.shelf[graph.search(row, SEARCH_RATIO, least)]
+        first = np.unique(shelves[:FIRST_LISTS])
+        out["first"].append(first.tolist())
+        out["further"].append(np.setdiff1d(shelves, first).tolist())
+    return out
+
+
+def _placed(vectors: DataFrame, place: Callable[[np.ndarray], dict[str, list]], columns: list[str]) -> DataFrame:
+    """Adds the columns of numbers that ``place`` finds for a block of vectors; each vector stays one row."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            if frame.empty:
-                continue
-            rows = np.stack(frame["embedding"].to_numpy())
-            if copies is None:
-                lists = [graph.value.search(row, ratio, least) for row in rows]
-            else:
-                far = graph.value.distances(rows)
-                near = np.argsort(far, axis=1)[:, :copies]
-                lists = [[j for j in own if d[j] <= d[own[0]] * ratio] for own, d in zip(near.tolist(), far)]
-            at = np.repeat(np.arange(len(rows)), list(map(len, lists)))
-            place = np.concatenate([np.arange(len(own)) for own in lists])
-            yield frame.iloc[at].assign(list=np.concatenate(lists).astype(np.int32), place=place.astype(np.int32))
-
-    return vectors.mapInPandas(run, "vec_id long, embedding array<double>, list int, place int")
+            for first in range(0, len(frame), LISTED_VECTORS):
+                part = frame.iloc[first:first + LISTED_VECTORS]
+                yield part.assign(**place(np.stack(part["embedding"].to_numpy())))
+
+    return vectors.mapInPandas(run, ", ".join(["vec_id long, embedding array<double>", *(f"{c} array<int>" for c in columns)]))
 
 
 def _nearest_in_block(top: int):
@@ -158,10 +186,10 @@ def _nearest_in_block(top: int):
             # near ties are scored again, in an order of adding that is the same for all
             slack = lambda score: 1e-9 * np.maximum(1.0, np.abs(score))
             least = np.where(np.isfinite(floor), floor - slack(floor), -np.inf)
-            for first in range(0, len(q), 256):
-                rough = q[first:first + 256] @ v.T
-                rough[q_id[first:first + 256, None] == v_id[None]] = -np.inf
-                reach = (rough >= least[first:first + 256, None]) & (rough > -np.inf)
+            for first in range(0, len(q), 64):
+                rough = q[first:first + 64] @ v.T
+                rough[q_id[first:first + 64, None] == v_id[None]] = -np.inf
+                reach = (rough >= least[first:first + 64, None]) & (rough > -np.inf)
                 for i in np.flatnonzero(reach.any(axis=1)):
                     near = np.flatnonzero(reach[i])
                     if len(near) > top:
@@ -176,21 +204,24 @@ def _nearest_in_block(top: int):
     return run
 
 
-def _search_lists(asked: DataFrame, posted: DataFrame, top: int) -> DataFrame:
-    """(query_id, vec_id, score): the best of every list that a query reads; long lists are compared in blocks."""
-    sizes = small_side(posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("v_parts"))
-                       .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("q_parts")), "list"))
+def _search_shelves(asked: DataFrame, posted: DataFrame, top: int) -> DataFrame:
+    """(query_id, vec_id, score): the best of every shelf that a query reads; full shelves are compared in blocks."""
+    def parts(rows: DataFrame, own: str, most: int) -> DataFrame:
+        return rows.groupBy("shelf").agg(F.ceil(F.count("*") / most).cast("int").alias(f"{own}_parts"))
+
+    # one row per shelf
+    sizes = small_side(parts(posted, "v", SHELF_ROWS).join(parts(asked, "q", BLOCK_ROWS), "shelf"))
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
         part = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_parts")).cast("int")
-        return (rows.join(sizes, "list").withColumn(own, part)
+        return (rows.join(sizes, "shelf").withColumn(own, part)
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
-                .drop("v_parts", "q_parts", "place"))
+                .drop("v_parts", "q_parts"))
 
-    keys = ["list", "v", "q"]
+    keys = ["shelf", "v", "q"]
     found = placed(asked, "q", "v").groupBy(*keys).cogroup(placed(posted, "v", "q").groupBy(*keys)).applyInPandas(
         _nearest_in_block(top), "query_id long, vec_id long, score double")
-    # a vector may be on several lists
+    # a vector may be on several shelves
     return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
 
 
@@ -205,8 +236,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> Data
     of its nearest centroid and, near a boundary, on up to two more. A query walks
     a graph of the centroids and reads all lists in reach: many where the data has
     no clusters, few where it has, but enough to find ``top`` vectors if there are
-    so many. The nearest FIRST_LISTS come first; the others
-    then return only vectors that score at least as high as the ``top``-th found there.
+    so many. Lists are read by the shelf. The shelves of the nearest FIRST_LISTS come first; the
+    others then return only vectors that score at least as high as the ``top``-th found there.
     """
     spark = vectors.sparkSession
     usable = materialize(usable_vectors(vectors), "vectors")
@@ -217,17 +248,31 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20) -> Data
         sample = usable.limit(1).toPandas()
     points = np.stack(sample.sort_values("vec_id")["embedding"].to_numpy()) if len(sample) else np.zeros((1, 1))
     graph = CentroidGraph(fit_centroids(points, min(MAX_LISTS, n // LIST_SIZE + 1)))
-    posted = materialize(_listed(usable, spark.sparkContext.broadcast(graph), BOUNDARY_RATIO, COPIES), "posting-lists")
-    for own, size in posted.where("place = 0").groupBy("list").count().collect():
-        graph.sizes[own] = size
+    built = spark.sparkContext.broadcast(graph)
+    listed = materialize(_placed(usable, lambda rows: _posted(built.value, rows), ["lists"]), "posting-lists")
+    held = np.zeros(len(graph.sizes), np.int64)
+    # one row per list
+    for own, nearest, size in listed.select(F.posexplode("lists").alias("place", "list")).groupBy("list").agg(
+            F.count_if(F.col("place") == 0), F.count("*")).collect():
+        graph.sizes[own], held[own] = nearest, size
+    graph.fill_shelves(held)
+    filled = spark.sparkContext.broadcast(graph)
+    shelves = F.array(*[F.lit(int(i)) for i in graph.shelf])
+    posted = listed.select("vec_id", "embedding", F.explode(F.array_distinct(
+        F.transform("lists", lambda i: F.get(shelves, i)))).alias("shelf"))
     # a query may be among the vectors it meets
-    asked = materialize(_listed(usable.where(is_query), spark.sparkContext.broadcast(graph), SEARCH_RATIO, least=top + 1), "queries")
+    asked = materialize(_placed(usable.where(is_query), lambda rows: _asked(filled.value, rows, top + 1), ["first", "further"]),
+                        "queries")
+
+    def sent(column: str) -> DataFrame:
+        return asked.select("vec_id", "embedding", F.explode(column).alias("shelf"))
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(order)
-    near = materialize(_search_lists(asked.where(F.col("place") < FIRST_LISTS).withColumn("floor", F.lit(None).cast("double")),
-                                     posted, top).withColumn("rank", rank).where(F.col("rank") <= top), "nearest-lists")
+    near = materialize(_search_shelves(sent("first").withColumn("floor", F.lit(None).cast("double")), posted, top)
+                       .withColumn("rank", rank).where(F.col("rank") <= top), "nearest-lists")
     floors = near.where(F.col("rank") == top).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
-    further = _search_lists(asked.where(F.col("place") >= FIRST_LISTS).join(floors, "vec_id", "left"), posted, top)
+    further = _search_shelves(sent("further").join(floors, "vec_id", "left"), posted, top)
     return (near.drop("rank").unionByName(further).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", rank).where(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))
