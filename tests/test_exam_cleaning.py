@@ -56,6 +56,22 @@ def test_fill_forward_backward_spans_chunks(spark):
     assert got == expect
 
 
+def test_filling_a_large_group_never_looks_ahead_of_each_row(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "FILL_ROWS", 100, raising=False)
+    # one large group and small ones; the first value of the large one comes in its third chunk
+    rows = [(i, "large" if i < 350 else f"s{i % 20}", float(i), float(i) if i % 5 == 0 and i not in range(230) else None) for i in range(450)]
+    out = cleaning.fill_forward_backward(spark.createDataFrame(rows, "id long, g string, t double, x double"), "g", "t", "id", ["x"])
+    # a frame from the row to the end is read again for every row
+    assert "currentrow$(), unboundedfollowing$()" not in out._jdf.queryExecution().analyzed().toString().lower()
+    got = {r["id"]: r["x"] for r in out.collect()}
+    for group in {r[1] for r in rows}:
+        own = [r for r in rows if r[1] == group]
+        last = next((r[3] for r in own if r[3] is not None), None)
+        for i, _, _, x in own:
+            last = last if x is None else x
+            assert got[i] == last
+
+
 def test_dedup_is_idempotent(spark, odd_dir):
     df = ec.read_exams(spark, odd_dir)
     once = cleaning.deduplicate(df)
