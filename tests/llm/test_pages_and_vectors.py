@@ -95,6 +95,14 @@ def test_every_query_finds_as_many_vectors_as_there_are(spark, monkeypatch):
     assert len(few) == 15 and {r["count"] for r in few} == {14}
 
 
+def test_repeated_rows_take_no_places(spark):
+    points = np.random.default_rng(10).normal(size=(200, 8))
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    once, thrice = (sorted(map(tuple, nearest_vectors(rows, F.col("vec_id") % 20 == 0).collect()))
+                    for rows in (table, table.union(table).union(table)))
+    assert len(once) == 200 and thrice == once
+
+
 def test_a_query_is_sent_to_few_shelves_however_many_lists_it_reads():
     # without clusters, so most lists are in reach
     points = np.random.default_rng(9).normal(size=(4_000, 64))

@@ -182,6 +182,8 @@ def _nearest_in_block(top: int):
         if len(queries) and len(vectors):
             q, v = np.stack(queries["embedding"].to_numpy()), np.stack(vectors["embedding"].to_numpy())
             q_id, v_id = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
+            # rows may share an id, which counts once
+            most = top * int(np.unique(v_id, return_counts=True)[1].max())
             floor = queries["floor"].to_numpy(np.float64, na_value=-np.inf)
             # near ties are scored again, in an order of adding that is the same for all
             slack = lambda score: 1e-9 * np.maximum(1.0, np.abs(score))
@@ -192,12 +194,15 @@ def _nearest_in_block(top: int):
                 reach = (rough >= least[first:first + 64, None]) & (rough > -np.inf)
                 for i in np.flatnonzero(reach.any(axis=1)):
                     near = np.flatnonzero(reach[i])
-                    if len(near) > top:
+                    if len(near) > most:
                         own = rough[i, near]
-                        last = np.partition(own, -top)[-top]
+                        last = np.partition(own, -most)[-most]
                         near = near[own >= last - slack(last)]
                     score = (v[near] * q[first + i]).sum(axis=1)
-                    best = np.lexsort((v_id[near], -score))[:top]
+                    best = np.lexsort((v_id[near], -score))
+                    if most > top:
+                        best = best[np.sort(np.unique(v_id[near][best], return_index=True)[1])]
+                    best = best[:top]
                     found.append((np.full(len(best), q_id[first + i]), v_id[near][best], score[best]))
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
