@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import assert_same, duck
@@ -62,3 +64,30 @@ def test_share_of_exactly_point_six_stays_text(spark):
 def test_label_text(spark):
     df = spark.createDataFrame([(" N ",), ("2",), ("PATHOLOGIC",), ("",), ("nan",)], "s string")
     assert [r[0] for r in df.select(se.label_text(df.s)).collect()] == ["Normal", "Suspect", "Pathologic", None, "Nan"]
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins shuffle, as they do on large tables."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_large_exports_move_lines_not_cells(spark, no_broadcast):
+    # made-up exports: two spellings of one column, a repeated line and one without a label
+    rows = [(e, i, line) for e in (1, 2) for i, line in enumerate(
+        ["NSP,MSTV,mSTV,b", "1,2,,5", "1,2,,5", "2,,3,5", ",1,1,1", "3"], start=1)]
+    tidy = se.tidy_frame(_lines(spark, rows))
+    assert sorted((r["export_id"], r["line_no"], r["nsp"], r["mstv"], r["start_s"]) for r in tidy.collect()) == sorted(
+        (e, *r) for e in (1, 2) for r in [(2, 1, 2.0, 5.0), (4, 2, 3.0, 5.0), (6, 3, None, None)])
+
+
+def test_cells_are_counted_without_sorting(spark, no_broadcast):
+    c = sheets.cells(_lines(spark, [(7, 1, "v,w"), (7, 2, "1,x"), (7, 3, "2,")]))
+    shares = se.numeric_shares(c)
+    assert {r["col_pos"]: r["share"] for r in shares.collect()} == {1: 1.0, 2: 0.0}
+    # the first aggregate of the plan is the one over the cells
+    counted = re.search(r"\w+Aggregate", shares._jdf.queryExecution().sparkPlan().toString())
+    assert counted.group() == "HashAggregate"
