@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocoflow.operators import ranking
+from tocoflow.sources.workspace import checkpoint_dir
 
 
 def _pair_moments(columns: list[str], centres: list[float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -78,45 +79,63 @@ def pearson_matrix(df: DataFrame, features: list[str]) -> DataFrame:
             .select("feature_a", "feature_b", "r"))
 
 
-def _rank_pairs(pairs: DataFrame, buckets: int) -> DataFrame:
-    """pairs: (a, b, xa, xb, w) distinct value pairs with weights -> adds n and average ranks ra, rb."""
-    ca = ranking.value_cdf(pairs, ["a", "b"], "xa", weight="w", buckets=buckets)
-    cb = ranking.value_cdf(pairs, ["a", "b"], "xb", weight="w", buckets=buckets)
-    ra = ca.select("a", "b", "xa", F.col("n_total").alias("n"), ranking.average_rank_column(F.col("n_below"), F.col("n_eq")).alias("ra"))
-    rb = cb.select("a", "b", "xb", ranking.average_rank_column(F.col("n_below"), F.col("n_eq")).alias("rb"))
-    return pairs.join(ra, ["a", "b", "xa"]).join(rb, ["a", "b", "xb"])
-
-
-def _rank_correlation(ranked: DataFrame) -> DataFrame:
-    """Weighted Pearson of average ranks per (a, b); ranks are centred on (n + 1) / 2 exactly."""
-    c = ranked.select("a", "b", "w", "n", (F.col("ra") - (F.col("n") + 1) / 2).alias("ca"),
-                 (F.col("rb") - (F.col("n") + 1) / 2).alias("cb"))
-    g = c.groupBy("a", "b").agg(
-        F.first("n").alias("n"), F.sum(F.col("w") * F.col("ca") * F.col("cb")).alias("sab"),
-        F.sum(F.col("w") * F.col("ca") * F.col("ca")).alias("saa"),
-        F.sum(F.col("w") * F.col("cb") * F.col("cb")).alias("sbb"))
-    ok = (F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0)
-    rho = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb"))))
-    return g.select("a", "b", F.when(ok, rho).alias("rho"))
+#: Most distinct values of a column whose ranks are sent to every task.
+SENT_RANKS = 20_000
+
+
+def _centred_ranks(values: DataFrame, partners: dict[str, list[str]], buckets: int) -> DataFrame:
+    """(a, x, ranks, counts): per distinct value x of column a, its rank among the rows where each partner is present.
+
+    Both arrays follow the order of ``values.columns``, with NULL for columns that are no
+    partners. Ties share their average rank, less (n + 1) / 2, so the ranks of a column sum to 0.
+    """
+    columns = values.columns
+    at = {c: i for i, c in enumerate(columns)}
+    others = F.create_map(*[x for a, found in partners.items() for x in (F.lit(a), F.array(*[F.lit(at[b]) for b in found]))])
+    cells = F.array(*[F.struct(F.lit(a).alias("a"), F.col(a).alias("x")) for a in partners])
+    # rows with the same gaps count together, so few records are left for each value
+    counts = (values.select(F.array(*[F.col(c).isNotNull() for c in columns]).alias("present"), F.explode(cells).alias("t"))
+              .select("t.*", "present").where(F.col("x").isNotNull()).groupBy("a", "x", "present").agg(F.count(F.lit(1)).alias("w")))
+    each = counts.select("a", "x", "w", "present", F.explode(F.element_at(others, F.col("a"))).alias("b")).where(F.get("present", F.col("b")))
+    cdf = ranking.value_cdf(each, ["a", "b"], "x", weight="w", buckets=buckets)
+    centred = ranking.average_rank_column(F.col("n_below"), F.col("n_eq")) - (F.col("n_total") + 1) / 2
+    return cdf.withColumn("c", centred).groupBy("a", "x").agg(
+        F.array(*[F.max(F.when(F.col("b") == i, F.col("c"))) for i in at.values()]).alias("ranks"),
+        F.array(*[F.max(F.when(F.col("b") == i, F.col("n_eq"))) for i in at.values()]).alias("counts"))
 
 
 def spearman_pairs(df: DataFrame, pairs: list[tuple[str, str]], buckets: int = ranking.DEFAULT_BUCKETS) -> DataFrame:
     """(a, b, rho) for the given column pairs over pairwise-complete rows, ties averaged.
 
-    Every row emits one (pair, xa, xb) record per complete pair, pre-aggregated
-    map-side to distinct value pairs with a weight, then ranked per pair by the
-    distributed CDF. Cost is linear in rows x pairs with no single-task step.
+    The distinct values of each column are ranked once for every partner. Every row then looks
+    up its ranks and only adds to one sum per pair, so no record per row and pair is shuffled.
     """
-    recs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                              F.col(a).cast("double").alias("xa"), F.col(b).cast("double").alias("xb"))
-                     for a, b in pairs])
-    cols = sorted({c for pair in pairs for c in pair})
-    # every row becomes one record per pair, so the rows are dealt out evenly before that
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    exploded = (df.select(*cols).repartition(tasks).select(F.explode(recs).alias("t")).select("t.*")
-                .where(F.col("xa").isNotNull() & F.col("xb").isNotNull()))
-    distinct = exploded.groupBy("a", "b", "xa", "xb").agg(F.count(F.lit(1)).alias("w"))
-    return _rank_correlation(_rank_pairs(distinct, buckets))
+    spark = df.sparkSession
+    columns = sorted({c for pair in pairs for c in pair})
+    partners = {c: sorted({b if a == c else a for a, b in pairs if c in (a, b)}) for c in columns}
+    # a table in one piece would otherwise be read by one task
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    checkpoint_dir(spark)
+    table = _centred_ranks(values, partners, buckets).checkpoint()
+    sizes = {r["a"]: r["count"] for r in table.groupBy("a").count().collect()}
+
+    ranked = values
+    for i, c in enumerate(columns):
+        own = table.where(F.col("a") == c).select(F.col("x").alias(c), F.col("ranks").alias(f"_{i}"))
+        ranked = ranked.join(F.broadcast(own) if sizes.get(c, 0) <= SENT_RANKS else own, c, "left").drop(c)
+    at = {c: i for i, c in enumerate(columns)}
+    sums = ranked.agg(*[F.sum(F.get(f"_{at[a]}", F.lit(at[b])) * F.get(f"_{at[b]}", F.lit(at[a]))).alias(f"s{k}")
+                        for k, (a, b) in enumerate(pairs)])
+    products = sums.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"s{k}").alias("sab")) for k, (a, b) in enumerate(pairs)])).alias("t")).select("t.*")
+    names = F.array(*map(F.lit, columns))
+    spread = (table.select("a", F.posexplode(F.arrays_zip("ranks", "counts")).alias("at", "t")).where("t.ranks IS NOT NULL")
+              .groupBy("a", F.get(names, F.col("at")).alias("b")).agg(F.sum(F.col("t.counts") * F.col("t.ranks") * F.col("t.ranks")).alias("s")))
+    both = (products.join(spread.withColumnRenamed("s", "saa"), ["a", "b"])
+            .join(spread.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("s").alias("sbb")), ["a", "b"]))
+    # a column of equal values has no spread, nor has a single row
+    rho = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb"))))
+    return both.select("a", "b", F.when((F.col("saa") > 0) & (F.col("sbb") > 0), rho).alias("rho"))
 
 
 def spearman_matrix(df: DataFrame, features: list[str], buckets: int = ranking.DEFAULT_BUCKETS) -> DataFrame:
