@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck
+from tocoflow import presets
 from tocoflow.sources.tables import read_table
 from tocoflow.sources.workspace import read_json_if_written
 from tocoflow.streaming import exam_stream as s
@@ -51,6 +52,22 @@ def test_quarantine_names_the_reason(spark, small_dir):
     assert (found.get("unknown label", 0), found.get("ends before it starts", 0)) == (want["label"][0], want["ends"][0])
 
 
+def test_tasks_share_the_file_of_a_load_date(spark, tmp_path):
+    own = {"segment_id": F.col("id"), "start_s": F.col("id").cast("double"),
+           "received_at": F.timestamp_seconds((F.col("id") % 3) * 86400), "recorded_at": F.timestamp_seconds(F.lit(0))}
+    data = str(tmp_path)
+    spark.range(400).select(*[own.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in presets.EXAM_COLUMNS]).write.parquet(
+        f"{data}/exam_segments.parquet")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        assert s.ingest_exam_segments(spark, data).count() == 400
+    finally:
+        spark.conf.unset(key)
+    segments, _ = s.ingest_tables(spark, data)
+    assert segments.read(spark).select(F.input_file_name()).distinct().count() == 3
+
+
 def test_repeated_batch_replaces_its_first_attempt(spark, tmp_path):
     table = BatchTable(str(tmp_path), spark.range(1).schema)
     assert table.read(spark).count() == 0

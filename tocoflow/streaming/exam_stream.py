@@ -6,7 +6,7 @@ the order in which their segments were received.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,11 +76,12 @@ def ingest_exam_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = rows.withColumns({"content_key": content_key(rows), "load_date": utc_date("received_at"),
                                  "reason": invalid_reason()})
         quarantine.write(rows.where(F.col("reason").isNotNull()), batch_id)
-        first = (rows.where(F.col("reason").isNull()).groupBy("content_key")
-                 .agg(F.min_by(F.struct(*batch.columns, "load_date"), F.struct("received_at", presets.ID)).alias("row"))
-                 .select("row.*", "content_key"))
+        # each task drops the copies that it holds before rows are moved
+        order = Window.partitionBy("content_key").orderBy("received_at", presets.ID)
+        first = rows.where(F.col("reason").isNull()).withColumn("_copy", F.row_number().over(order)).where("_copy = 1")
         known = segments.before(batch.sparkSession, batch_id).select("content_key")
-        segments.write(first.join(known, "content_key", "left_anti"), batch_id, ("load_date",))
+        # rows of one date go to few tasks, or every task would write a file for every date
+        segments.write(first.join(known, "content_key", "left_anti").hint("rebalance", "load_date"), batch_id, ("load_date",))
 
     drain(segment_source(spark, data_dir), load, f"{segments.base}-progress")
     return segments.read(spark).select("segment_id", "file_name", "nsp", "lb", "start_s", "end_s", "recorded_at",
